@@ -26,7 +26,7 @@ from martforge.functions.periods import ntz
 from martforge.functions.rules import LOCAL_TZ
 from martforge.operators.marts import FCT_ORDERS_COLUMNS, fct_orders
 from martforge.sources.sinks import default_output_dir, version_token
-from martforge.sources.tables import read_table
+from martforge.sources.tables import Tables
 
 
 def purchase_dates(orders: DataFrame) -> list[dt.date]:
@@ -77,7 +77,7 @@ def upsert_days(base: str, batch: DataFrame, existing: DataFrame | None) -> None
 
 def refresh_order_fact(
     spark: SparkSession, root: str, base: str, tz: str = LOCAL_TZ, rerun: tuple[dt.date, ...] = (),
-    days_per_commit: int = 31,
+    days_per_commit: int = 31, tables: Tables | None = None,
 ) -> DataFrame:
     """Process every unfinished purchase date in date order (plus any dates in
     ``rerun``) and return the stored fact.
@@ -86,10 +86,11 @@ def refresh_order_fact(
     batches are committed together, up to ``days_per_commit`` per write job,
     which keeps a backfill over years of history to a few dozen jobs; a daily
     run has a single batch. A stop loses at most the uncommitted group, and
-    the restart begins again at its first date.
+    the restart begins again at its first date. ``tables`` supplies the input
+    as DataFrames instead of reading ``root``.
     """
-    orders = read_table(spark, root, "mkt_orders")
-    customers = read_table(spark, root, "mkt_customers")
+    t = tables or Tables(spark, root)
+    orders, customers = t.mkt_orders, t.mkt_customers
     done = finished_dates(spark, base)
     todo = [d for d in purchase_dates(orders) if d not in done or d in rerun]
     step = max(1, days_per_commit)

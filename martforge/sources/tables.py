@@ -45,12 +45,16 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     return spark.read.schema(declared).parquet(path)
 
 
-def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
+def read_raw_csv(
+    spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False, line_sep: str | None = None
+) -> DataFrame:
     """Read a raw CSV export with a declared schema.
 
     Copes with a byte-order mark and CRLF line ends, and with quoted text
     spanning lines when ``multi_line`` is set (which makes each file one split,
-    so it is only used for tables with free text such as reviews).
+    so it is only used for tables with free text such as reviews). Give
+    ``line_sep='\\r\\n'`` for CRLF exports to keep CR/LF inside quoted text
+    exactly as written.
     """
     reader = (
         spark.read.schema(schema)
@@ -60,6 +64,8 @@ def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType, multi_lin
         .option("multiLine", multi_line)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
     )
+    if line_sep:
+        reader = reader.option("lineSep", line_sep)
     df = reader.csv(path)
     first = schema.fields[0].name
     # A UTF-8 byte-order mark glued to the first header name is dropped by the
@@ -75,13 +81,14 @@ class Tables:
     """Lazy accessor for the tables under one root folder.
 
     ``Tables(spark, root).mkt_orders`` reads (and caches the DataFrame handle,
-    not the data) the first time it is used.
+    not the data) the first time it is used. ``frames`` supplies tables that
+    are already DataFrames; they take precedence over files.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
-        self._frames: dict[str, DataFrame] = {}
+        self._frames: dict[str, DataFrame] = dict(frames or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in ALL_SCHEMAS:
