@@ -13,12 +13,13 @@ anything else is compared as the exact string; NULL equals only NULL.
 
 Column-tolerant and approximate need a search over pairings (a bipartite
 matching of rows for each candidate pairing of columns), which Spark's
-relational operators cannot express. That search runs per answer record in a
-grouped pandas function; a group holds one record's cells and the expected
-cells of its question, so its size is bounded by one answer, never by the
-number of answers. Candidate column pairings are pruned by exact
-per-column value multisets (or by sorted tolerant matching), and the search
-is exhaustive over what is left, so no true match is missed because of a cap.
+relational operators cannot express. Spark gathers each result's cells into
+one list (bounded by the size of one answer, never by the number of answers),
+joins every record to its question's expected list, and the search runs over
+Arrow batches of records in ``mapInPandas``. Candidate column pairings are
+pruned by exact per-column value multisets (or by sorted tolerant matching),
+and the search is exhaustive over what is left, so no true match is missed
+because of a cap.
 """
 
 from __future__ import annotations
@@ -75,22 +76,6 @@ def strict_equal(answers: DataFrame, expected: DataFrame, keys=("run_id", "quest
 # ----------------------------------------------------------------- per-record search
 
 
-def _matrix(df: pd.DataFrame, value: str):
-    if df.empty:
-        return 0, 0, []
-    nrows = int(df["row_pos"].max()) + 1
-    ncols = int(df["col_pos"].max()) + 1
-    grid = [[None] * ncols for _ in range(nrows)]
-    present = [[False] * ncols for _ in range(nrows)]
-    for r, c, v in zip(df["row_pos"], df["col_pos"], df[value]):
-        grid[int(r)][int(c)] = None if pd.isna(v) else v
-        present[int(r)][int(c)] = True
-    # A row with a missing cell cannot be aligned cell by cell.
-    if not all(all(p) for p in present):
-        return nrows, ncols, None
-    return nrows, ncols, grid
-
-
 def _pairings(ncols: int, feasible):
     """All one-to-one maps answer column -> expected column allowed by ``feasible``."""
     order = sorted(range(ncols), key=lambda i: len(feasible[i]))
@@ -218,26 +203,53 @@ TOLERANT_SCHEMA = T.StructType([
 ])
 
 
-def _tolerant_group(rel_tol, abs_tol):
-    def compare(key, ans: pd.DataFrame, exp: pd.DataFrame) -> pd.DataFrame:
-        ans = ans[ans["row_pos"] >= 0]
-        exact_a = _matrix(ans, "norm")
-        exact_e = _matrix(exp, "norm")
+def _grid(cells, value):
+    """(rows, columns, grid) of a list of cell records; grid is None when a
+    row lacks a cell, since such a result cannot be aligned cell by cell."""
+    if cells is None or len(cells) == 0:
+        return 0, 0, []
+    nrows = max(int(c["row_pos"]) for c in cells) + 1
+    ncols = max(int(c["col_pos"]) for c in cells) + 1
+    grid = [[None] * ncols for _ in range(nrows)]
+    seen = 0
+    for c in cells:
+        grid[int(c["row_pos"])][int(c["col_pos"])] = value(c)
+        seen += 1
+    if seen != nrows * ncols:
+        return nrows, ncols, None
+    return nrows, ncols, grid
+
+
+def _exact(c):
+    return c["norm"]
+
+
+def _tolerant(c):
+    d = c["dbl"]
+    return (None if d is None or d != d else float(d), c["norm"])
 
-        def pairs(df):
-            return df.assign(cell=[(None if pd.isna(d) else float(d), None if pd.isna(n) else n)
-                                   for d, n in zip(df["dbl"], df["norm"])])
 
-        approx_a = _matrix(pairs(ans), "cell") if not ans.empty else (0, 0, [])
-        approx_e = _matrix(pairs(exp), "cell") if not exp.empty else (0, 0, [])
-        return pd.DataFrame({
-            "run_id": [key[0]],
-            "question_id": [key[1]],
-            "column_tolerant": [column_tolerant_match(exact_a, exact_e)],
-            "approximate": [approximate_match(approx_a, approx_e, rel_tol, abs_tol)],
-        })
+def _tolerant_batches(rel_tol, abs_tol):
+    def run(batches):
+        for pdf in batches:
+            col_tol, approx = [], []
+            for a, e in zip(pdf["a"], pdf["e"]):
+                col_tol.append(column_tolerant_match(_grid(a, _exact), _grid(e, _exact)))
+                approx.append(approximate_match(_grid(a, _tolerant), _grid(e, _tolerant), rel_tol, abs_tol))
+            yield pd.DataFrame({
+                "run_id": pdf["run_id"], "question_id": pdf["question_id"],
+                "column_tolerant": col_tol, "approximate": approx,
+            })
 
-    return compare
+    return run
+
+
+def _cell_lists(cells: DataFrame, keys) -> DataFrame:
+    # One list per result: bounded by the size of one answer or one expected
+    # result, never by the number of answers.
+    return cells.groupBy(*keys).agg(
+        F.collect_list(F.struct("row_pos", "col_pos", "norm", "dbl")).alias("cells")
+    )
 
 
 def tolerant_equal(
@@ -245,16 +257,14 @@ def tolerant_equal(
 ) -> DataFrame:
     """Per record (run_id, question_id): column_tolerant and approximate flags.
 
-    ``records`` lists every compared record so that one with no cells still
-    gets a row (a marker row with row_pos -1 is added to its group).
+    ``answers`` holds normalized answer cells keyed by (run_id, question_id);
+    ``expected`` holds normalized expected cells keyed by question_id. Each
+    side is gathered into one list per result, joined to the records (so a
+    record without cells still gets a row), and the pairing search runs over
+    Arrow batches of records.
     """
-    cols = ["run_id", "question_id", "row_pos", "col_pos", "norm", "dbl"]
-    markers = records.select(
-        "run_id", "question_id", F.lit(-1).alias("row_pos"), F.lit(-1).alias("col_pos"),
-        F.lit(None).cast("string").alias("norm"), F.lit(None).cast("double").alias("dbl"),
-    )
-    a = answers.select(*cols).unionByName(markers)
-    e = expected.select(*cols)
-    grouped = a.groupBy("run_id", "question_id").cogroup(e.groupBy("run_id", "question_id"))
-    result = grouped.applyInPandas(_tolerant_group(rel_tol, abs_tol), TOLERANT_SCHEMA)
-    return result.join(records.select("run_id", "question_id"), ["run_id", "question_id"], "left_semi")
+    keys = ["run_id", "question_id"]
+    a = _cell_lists(answers, keys).withColumnRenamed("cells", "a")
+    e = _cell_lists(expected, ["question_id"]).withColumnRenamed("cells", "e")
+    joined = records.select(*keys).join(a, keys, "left").join(e, "question_id", "left").select(*keys, "a", "e")
+    return joined.mapInPandas(_tolerant_batches(rel_tol, abs_tol), TOLERANT_SCHEMA)

@@ -33,32 +33,43 @@ def job(fn):
 def orders_in(t: Tables, tz: str = LOCAL_TZ, period=None) -> DataFrame:
     """Order core (flags, local time, delivery measures), optionally restricted
     to a local purchase period [start, end)."""
-    orders = t.mkt_orders
+    orders = t.shared(("orders", tz), lambda: order_core(t.mkt_orders, tz))
     if period is not None:
-        orders = orders.filter(in_local_period(F.col("order_purchase_timestamp"), period[0], period[1], tz))
-    return order_core(orders, tz)
+        orders = orders.filter(in_local_period(F.col("purchased_at"), period[0], period[1], tz))
+    return orders
 
 
-def lines_with_orders(t: Tables, tz: str = LOCAL_TZ, period=None, completed_only: bool = True) -> DataFrame:
-    """Order lines joined to their order; lines without an order never count."""
-    orders = orders_in(t, tz, period).select(
+def _lines_base(t: Tables, tz: str) -> DataFrame:
+    orders = order_core(t.mkt_orders, tz).select(
         "order_id", "customer_id", "order_status", "is_completed", "is_canceled", "purchased_at",
         F.col("purchased_at_sao_paulo").alias("local_at"),
     )
-    if completed_only:
-        orders = orders.filter(F.col("is_completed"))
     return t.mkt_order_items.join(orders, "order_id", "inner")
 
 
+def lines_with_orders(t: Tables, tz: str = LOCAL_TZ, period=None, completed_only: bool = True) -> DataFrame:
+    """Order lines joined to their order; lines without an order never count.
+
+    Filters are applied above the join; Catalyst pushes them through it into
+    the orders scan.
+    """
+    lines = t.shared(("lines", tz), lambda: _lines_base(t, tz))
+    if period is not None:
+        lines = lines.filter(in_local_period(F.col("purchased_at"), period[0], period[1], tz))
+    if completed_only:
+        lines = lines.filter(F.col("is_completed"))
+    return lines
+
+
 def product_categories(t: Tables) -> DataFrame:
     """product_id -> English category ('uncategorized' if NULL or untranslated) and department."""
     names = t.category_translation.select(
         "product_category_name", F.col("product_category_name_english").alias("_english")
     )
     english = F.coalesce(F.col("_english"), F.lit(UNCATEGORIZED))
-    return t.mkt_products.select("product_id", "product_category_name").join(
+    return t.shared("categories", lambda: t.mkt_products.select("product_id", "product_category_name").join(
         names, "product_category_name", "left"
-    ).select("product_id", english.alias("category"), department_of(english).alias("department"))
+    ).select("product_id", english.alias("category"), department_of(english).alias("department")))
 
 
 def with_category(lines: DataFrame, t: Tables) -> DataFrame:
@@ -91,7 +102,7 @@ def with_seller_state(df: DataFrame, t: Tables) -> DataFrame:
 
 def reviews_kept(t: Tables) -> DataFrame:
     """Reviews deduplicated to one per (review_id, order_id)."""
-    return dedupe_reviews(t.mkt_reviews)
+    return t.shared("reviews", lambda: dedupe_reviews(t.mkt_reviews))
 
 
 def reviews_with_orders(t: Tables, tz: str = LOCAL_TZ, period=None) -> DataFrame:

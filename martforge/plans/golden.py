@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martforge.plans import questions as q
-from martforge.plans.common import job
+from martforge.sources.tables import Tables
 from martforge.sources.sinks import default_output_dir, publish_table
 
 # Question number -> (job, key columns that order its rows).
@@ -66,11 +66,24 @@ def result_cells(question_id: int, result: DataFrame, keys) -> DataFrame:
     )
 
 
-@job
-def answer_golden_questions(t, out_dir=None, publish=True):
-    """All 37 answers as one plan, published as table golden_answer_cells."""
+def golden_cells(t) -> DataFrame:
+    """Cells of all 37 answers as one plan."""
     parts = [result_cells(n, fn.over(t), keys) for n, (fn, keys) in sorted(GOLDEN.items())]
-    cells = reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, parts)
+
+
+def answer_golden_questions(spark, root, out_dir=None, publish=True):
+    """All 37 answers in one job, published as table golden_answer_cells.
+
+    The questions share their base frames (lines joined to orders, the order
+    core, kept reviews, product categories): each is computed once, persisted
+    for the duration of the job and released after the write.
+    """
+    t = Tables(spark, root, share=publish)
+    cells = golden_cells(t)
     if not publish:
         return cells
-    return publish_table(cells, "golden_answer_cells", out_dir or default_output_dir(t.spark, "golden", t.root))
+    try:
+        return publish_table(cells, "golden_answer_cells", out_dir or default_output_dir(spark, "golden", root))
+    finally:
+        t.release()

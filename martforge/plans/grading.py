@@ -40,20 +40,25 @@ def compared_records(t, answerable=ANSWERABLE) -> DataFrame:
 
 
 def _cells_of(t, records: DataFrame):
+    """Normalized answer cells of the records, and the expected cells of each
+    answerable question (once per question, not once per record)."""
     answers = normalized_cells(flatten_results(records))
-    keys = records.select("run_id", "question_id")
-    expected = normalized_cells(
-        keys.join(t.reference_cells.dropDuplicates(), "question_id", "inner")
-    )
+    expected = normalized_cells(t.reference_cells.dropDuplicates())
     return answers, expected
 
 
+def _expected_per_record(records: DataFrame, expected: DataFrame) -> DataFrame:
+    return records.select("run_id", "question_id").join(expected, "question_id", "inner")
+
+
 def comparisons(t, rel_tol=REL_TOL, abs_tol=ABS_TOL, answerable=ANSWERABLE) -> DataFrame:
     """strict, column_tolerant and approximate for every compared record."""
     records = compared_records(t, answerable)
     answers, expected = _cells_of(t, records)
     keys = records.select("run_id", "question_id")
-    strict = keys.join(strict_equal(answers, expected), ["run_id", "question_id"], "left").withColumn(
+    strict = keys.join(
+        strict_equal(answers, _expected_per_record(records, expected)), ["run_id", "question_id"], "left"
+    ).withColumn(
         # No cell on either side: two empty results are equal.
         "strict", F.coalesce(F.col("strict"), F.lit(True))
     )
@@ -68,7 +73,9 @@ def compare_strict(t):
     answers, expected = _cells_of(t, records)
     keys = records.select("run_id", "question_id")
     # A record with no cell on either side compares two empty results: equal.
-    return keys.join(strict_equal(answers, expected), ["run_id", "question_id"], "left").select(
+    return keys.join(
+        strict_equal(answers, _expected_per_record(records, expected)), ["run_id", "question_id"], "left"
+    ).select(
         "run_id", "question_id", F.coalesce(F.col("strict"), F.lit(True)).alias("strict")
     )
 

@@ -85,10 +85,36 @@ class Tables:
     are already DataFrames; they take precedence over files.
     """
 
-    def __init__(self, spark: SparkSession, root: str, frames: dict[str, DataFrame] | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, frames: dict[str, DataFrame] | None = None, share: bool = False
+    ):
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._share = share
+        self._shared: dict = {}
+
+    def shared(self, key, build) -> DataFrame:
+        """A derived frame used by several parts of one job.
+
+        Normally it is simply built (so filters applied on top still reach the
+        scans). When the accessor was made with ``share=True`` (a job running
+        many plans over the same base, such as answering every question) it is
+        built once and persisted, spilling to disk when memory runs short.
+        """
+        if not self._share:
+            return build()
+        if key not in self._shared:
+            from pyspark import StorageLevel
+
+            self._shared[key] = build().persist(StorageLevel.MEMORY_AND_DISK)
+        return self._shared[key]
+
+    def release(self) -> None:
+        """Drop persisted shared frames."""
+        for df in self._shared.values():
+            df.unpersist()
+        self._shared.clear()
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in ALL_SCHEMAS:
