@@ -20,41 +20,58 @@ from martforge.functions.rules import (
 
 # --------------------------------------------------------------------------- orders
 
-def order_core(orders: DataFrame, tz: str = LOCAL_TZ, statuses=COMPLETED_STATUSES) -> DataFrame:
-    """Orders with status flags, local purchase time and delivery measures.
+def order_flags(orders: DataFrame, tz: str = LOCAL_TZ, statuses=COMPLETED_STATUSES) -> DataFrame:
+    """Orders with warehouse column names, status flags and local purchase time.
 
-    Day counts are calendar-date differences of the UTC timestamps. A measure
-    is NULL whenever its condition does not hold (never coalesced to false).
+    Flags are NULL for a NULL status (never coalesced to false).
     """
     status = F.col("order_status")
-    delivered = is_status(status, DELIVERED_STATUS)
     purchased = F.col("order_purchase_timestamp")
-    approved = F.col("order_approved_at")
-    carrier = F.col("order_delivered_carrier_date")
-    delivered_at = F.col("order_delivered_customer_date")
-    estimate = F.col("order_estimated_delivery_date")
-    assessable = delivered & delivered_at.isNotNull() & estimate.isNotNull()
     return orders.select(
         "order_id",
         "customer_id",
         "order_status",
         is_completed(status, statuses).alias("is_completed"),
-        delivered.alias("is_delivered"),
+        is_status(status, DELIVERED_STATUS).alias("is_delivered"),
         is_status(status, CANCELED_STATUS).alias("is_canceled"),
         purchased.alias("purchased_at"),
         to_local(purchased, tz).alias("purchased_at_sao_paulo"),
-        approved.alias("approved_at"),
-        carrier.alias("delivered_to_carrier_at"),
-        delivered_at.alias("delivered_to_customer_at"),
-        estimate.alias("estimated_delivery_at"),
-        F.when(delivered & delivered_at.isNotNull(), day_diff(delivered_at, purchased)).alias("delivery_time_days"),
-        F.when(approved.isNotNull() & carrier.isNotNull(), day_diff(carrier, approved)).alias("carrier_handoff_days"),
-        F.when(assessable, delivered_at <= estimate).alias("is_on_time"),
-        F.when(assessable, delivered_at > estimate).alias("is_late"),
-        F.when(assessable & (delivered_at > estimate), day_diff(delivered_at, estimate)).alias("days_late"),
+        F.col("order_approved_at").alias("approved_at"),
+        F.col("order_delivered_carrier_date").alias("delivered_to_carrier_at"),
+        F.col("order_delivered_customer_date").alias("delivered_to_customer_at"),
+        F.col("order_estimated_delivery_date").alias("estimated_delivery_at"),
     )
 
 
+def add_delivery_metrics(orders: DataFrame) -> DataFrame:
+    """Add delivery_time_days, carrier_handoff_days, is_on_time, is_late and
+    days_late to orders that carry the flags of :func:`order_flags`.
+
+    Day counts are calendar-date differences of the UTC timestamps; on-time
+    compares full timestamps. Each measure is NULL when its condition does not
+    hold; the handoff ignores status and may be negative.
+    """
+    delivered = F.col("is_delivered")
+    purchased = F.col("purchased_at")
+    approved = F.col("approved_at")
+    carrier = F.col("delivered_to_carrier_at")
+    delivered_at = F.col("delivered_to_customer_at")
+    estimate = F.col("estimated_delivery_at")
+    assessable = delivered & delivered_at.isNotNull() & estimate.isNotNull()
+    return orders.withColumns({
+        "delivery_time_days": F.when(delivered & delivered_at.isNotNull(), day_diff(delivered_at, purchased)),
+        "carrier_handoff_days": F.when(approved.isNotNull() & carrier.isNotNull(), day_diff(carrier, approved)),
+        "is_on_time": F.when(assessable, delivered_at <= estimate),
+        "is_late": F.when(assessable, delivered_at > estimate),
+        "days_late": F.when(assessable & (delivered_at > estimate), day_diff(delivered_at, estimate)),
+    })
+
+
+def order_core(orders: DataFrame, tz: str = LOCAL_TZ, statuses=COMPLETED_STATUSES) -> DataFrame:
+    """Orders with status flags, local purchase time and delivery measures."""
+    return add_delivery_metrics(order_flags(orders, tz, statuses))
+
+
 FCT_ORDERS_COLUMNS = (
     "order_id", "customer_id", "customer_unique_id", "customer_state", "customer_region", "order_status",
     "is_completed", "is_delivered", "is_canceled", "purchased_at", "purchased_at_sao_paulo", "approved_at",
@@ -63,37 +80,49 @@ FCT_ORDERS_COLUMNS = (
 )
 
 
+def assign_customer_region(customers: DataFrame, regions=None) -> DataFrame:
+    """Customers with customer_region from their state (Unknown when unmapped)."""
+    return customers.withColumn("customer_region", region_of(F.col("customer_state"), regions))
+
+
+def assign_seller_region(sellers: DataFrame, regions=None) -> DataFrame:
+    """Sellers with seller_region from their state (Unknown when unmapped)."""
+    return sellers.withColumn("seller_region", region_of(F.col("seller_state"), regions))
+
+
 def customer_lookup(customers: DataFrame) -> DataFrame:
     """customer_id -> person, state and region, with a flag marking a match."""
-    return customers.select(
-        "customer_id",
-        "customer_unique_id",
-        "customer_state",
-        region_of(F.col("customer_state")).alias("customer_region"),
+    return assign_customer_region(customers).select(
+        "customer_id", "customer_unique_id", "customer_state", "customer_region",
         F.lit(True).alias("_has_customer"),
     )
 
 
+def enrich_orders(orders: DataFrame, customers: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """Orders with person, state and region (NULL without a customer row),
+    status flags and local purchase time."""
+    return order_flags(orders, tz).join(customer_lookup(customers), "customer_id", "left")
+
+
 def fct_orders(orders: DataFrame, customers: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     """Order fact: one row per order with person, region, flags and delivery measures."""
-    joined = order_core(orders, tz).join(customer_lookup(customers), "customer_id", "left")
-    return joined.select(*FCT_ORDERS_COLUMNS)
+    return add_delivery_metrics(enrich_orders(orders, customers, tz)).select(*FCT_ORDERS_COLUMNS)
 
 
 # --------------------------------------------------------------------------- dimensions
 
 def dim_sellers(sellers: DataFrame) -> DataFrame:
     """Seller dimension with region and padded postal prefix."""
-    return sellers.select(
+    return assign_seller_region(sellers).select(
         "seller_id",
         "seller_state",
-        region_of(F.col("seller_state")).alias("seller_region"),
+        "seller_region",
         "seller_city",
         zip_prefix(F.col("seller_zip_code_prefix")).alias("seller_zip_code_prefix"),
     )
 
 
-def dim_products(products: DataFrame, translation: DataFrame, match_on: str = "english") -> DataFrame:
+def categorize_products(products: DataFrame, translation: DataFrame, match_on: str = "english") -> DataFrame:
     """Product dimension: English category ('uncategorized' if NULL or untranslated)
     and its department.
 
@@ -119,6 +148,9 @@ def dim_products(products: DataFrame, translation: DataFrame, match_on: str = "e
     )
 
 
+dim_products = categorize_products
+
+
 def dim_customers(customers: DataFrame, orders: DataFrame, statuses=COMPLETED_STATUSES) -> DataFrame:
     """Person dimension: latest address, first and last purchase, completed orders.
 
@@ -190,17 +222,16 @@ FCT_ORDER_ITEMS_COLUMNS = (
 )
 
 
-def fct_order_items(
+def enrich_order_items(
     items: DataFrame, orders_fact: DataFrame, sellers: DataFrame, products_dim: DataFrame
 ) -> DataFrame:
-    """Line fact: each line with its order, customer, seller and product attributes."""
+    """Line fact: each line with its order, customer, seller and product
+    attributes, is_intra_state and GMV, freight and TOV amounts."""
     order_side = orders_fact.select(
         "order_id", "customer_id", "customer_unique_id", "order_status", "is_completed",
         "purchased_at", "purchased_at_sao_paulo", "customer_state", "customer_region",
     )
-    seller_side = sellers.select(
-        "seller_id", "seller_state", region_of(F.col("seller_state")).alias("seller_region")
-    )
+    seller_side = assign_seller_region(sellers).select("seller_id", "seller_state", "seller_region")
     product_side = products_dim.select(
         "product_id",
         F.col("product_category_name").alias("_category"),
@@ -225,6 +256,9 @@ def fct_order_items(
     )
 
 
+fct_order_items = enrich_order_items
+
+
 def order_status_lookup(orders: DataFrame, statuses=COMPLETED_STATUSES) -> DataFrame:
     """order_id -> purchase time and completion flag."""
     return orders.select(
