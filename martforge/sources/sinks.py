@@ -62,3 +62,14 @@ def publish_table(
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source="parquet", schema=out.schema)
     return spark.table(name)
+
+
+def write_marts(marts: dict[str, DataFrame], out_dir: str, comments: dict[str, str] | None = None,
+                time_column: str = "purchased_at") -> dict[str, DataFrame]:
+    """Publish every mart under ``out_dir`` with column descriptions; tables
+    that carry ``time_column`` are written sorted by it inside each file."""
+    written = {}
+    for name, df in marts.items():
+        sort = (time_column,) if time_column in df.columns else ()
+        written[name] = publish_table(df, name, out_dir, comments, sort)
+    return written

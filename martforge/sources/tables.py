@@ -8,7 +8,9 @@ type fails the job instead of silently producing NULLs.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martforge.sources.schemas import ALL_SCHEMAS
@@ -71,8 +73,6 @@ def read_raw_csv(
     # A UTF-8 byte-order mark glued to the first header name is dropped by the
     # CSV reader when a schema is given; strip one from the first value too.
     if isinstance(schema.fields[0].dataType, T.StringType):
-        from pyspark.sql import functions as F
-
         df = df.withColumn(first, F.regexp_replace(F.col(first), "^﻿", ""))
     return df
 
@@ -105,8 +105,6 @@ class Tables:
         if not self._share:
             return build()
         if key not in self._shared:
-            from pyspark import StorageLevel
-
             self._shared[key] = build().persist(StorageLevel.MEMORY_AND_DISK)
         return self._shared[key]
 
@@ -125,3 +123,23 @@ class Tables:
 
     def get(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+
+# Header of the question-set CSV export, in file order, and the column names
+# the question table uses for them.
+QUESTION_CSV_COLUMNS = (
+    ("id", "id"), ("question", "question"), ("expected_sql", "expected_sql"), ("Category", "category"),
+    ("Difficulty", "difficulty"), ("Business Rule Tested", "business_rule_tested"),
+)
+
+
+def read_questions(spark: SparkSession, path: str) -> DataFrame:
+    """Read the golden question set, from its table folder or a CSV export."""
+    if path.lower().endswith(".csv"):
+        schema = T.StructType([
+            T.StructField(src, T.LongType() if src == "id" else T.StringType(), True)
+            for src, _ in QUESTION_CSV_COLUMNS
+        ])
+        df = read_raw_csv(spark, path, schema, multi_line=True)
+        return df.select(*[F.col(f"`{src}`").alias(dst) for src, dst in QUESTION_CSV_COLUMNS])
+    return read_table(spark, path, "golden_questions")

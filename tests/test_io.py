@@ -11,7 +11,7 @@ import pytest
 
 from martforge.plans.marts import load_raw_tables
 from martforge.sources.schemas import RAW_SCHEMAS, RAW_TABLES
-from martforge.sources.tables import SchemaMismatch, read_raw_csv, read_table
+from martforge.sources.tables import SchemaMismatch, read_questions, read_raw_csv, read_table
 from tests.conftest import data_path
 
 
@@ -48,3 +48,18 @@ def test_load_raw_tables_counts_every_row(spark, scratch_dir):
     staged = spark.table("stg_mkt_reviews")
     assert staged.exceptAll(read_table(spark, root, "mkt_reviews")).count() == 0
     assert staged.count() == expected["mkt_reviews"]
+
+
+def test_read_questions_from_csv_export(spark):
+    folder = tempfile.mkdtemp(prefix="questions-")
+    path = os.path.join(folder, "questions.csv")
+    # Two made-up questions in the export's header layout.
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("id,question,expected_sql,Category,Difficulty,Business Rule Tested\n")
+        f.write('1,"Total GMV, first quarter?",,Aggregation,Easy,"completed only"\n')
+        f.write('2,"Orders in ""January""?",,Aggregation,Easy,local time\n')
+    rows = read_questions(spark, path).collect()
+    assert [r["id"] for r in rows] == [1, 2]
+    assert rows[0]["question"] == "Total GMV, first quarter?" and rows[1]["question"] == 'Orders in "January"?'
+    assert rows[0]["category"] == "Aggregation" and rows[0]["expected_sql"] is None
+    assert read_questions(spark, data_path("sf0.001")).count() == 40
