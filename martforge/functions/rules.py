@@ -77,7 +77,8 @@ REVIEW_SCORES = (1, 2, 3, 4, 5)
 SCORE_LABELS = {1: "Terrible", 2: "Poor", 3: "Neutral", 4: "Good", 5: "Excellent"}
 
 # Text that stands for a NULL part of a surrogate key, so that ('a', NULL)
-# and (NULL, 'a') hash differently.
+# and (NULL, 'a') hash differently; the same placeholder as the widely used
+# SQL surrogate-key macro, so keys agree with warehouses built that way.
 KEY_NULL = "_dbt_utils_surrogate_key_null_"
 
 

@@ -39,12 +39,16 @@ def build_session(app: str = "martforge", master: str | None = None, conf: dict
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only when the setting is unset (a local session, as in tests) a fresh
-    folder is created and registered.
+    Only a local session (``local[...]`` master, as in tests) may run without
+    the setting; it then gets a fresh temporary folder. On a cluster a
+    machine-local folder would not survive the loss of an executor, so the
+    setting is required there.
     """
     global _LOCAL_FALLBACK
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         if _LOCAL_FALLBACK is None:
             _LOCAL_FALLBACK = tempfile.mkdtemp(prefix="martforge-ckpt-")
         current = _LOCAL_FALLBACK
