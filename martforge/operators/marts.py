@@ -203,7 +203,7 @@ def dim_dates(spark: SparkSession, start="2016-01-01", end="2019-01-01") -> Data
         F.weekofyear(d).alias("iso_week"),
         F.dayofmonth(d).alias("day_of_month"),
         (F.dayofweek(d) - 1).alias("day_of_week"),
-        F.date_trunc("week", d).cast("date").alias("week_start_date"),
+        F.trunc(d, "week").alias("week_start_date"),
         F.trunc(d, "month").alias("month_start_date"),
         F.trunc(d, "quarter").alias("quarter_start_date"),
         F.trunc(d, "year").alias("year_start_date"),

@@ -178,7 +178,7 @@ def q15_weekly_gmv(t, first_monday="2018-01-01", last_monday="2018-01-29", tz=LO
     prev = first - dt.timedelta(days=7)
     end = last + dt.timedelta(days=7)
     lines = lines_with_orders(t, tz, (prev.isoformat(), end.isoformat()))
-    weekly = lines.groupBy(F.date_trunc("week", F.col("local_at")).cast("date").alias("week")).agg(
+    weekly = lines.groupBy(F.trunc(F.to_date(F.col("local_at")), "week").alias("week")).agg(
         F.sum("price").alias("gmv")
     )
     weeks = []

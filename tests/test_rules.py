@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from martforge.functions.periods import in_local_period
+from martforge.plans import questions
+from tests.conftest import data_path
 from martforge.functions.rules import (
     day_diff, department_of, month_label, quarter_label, region_of, surrogate_key, to_local, zip_prefix,
 )
@@ -78,3 +80,14 @@ def test_local_period_is_half_open_and_exact(spark):
     df = spark.createDataFrame(rows, "t timestamp_ntz")
     got = [r[0] for r in df.select(in_local_period(F.col("t"), "2018-01-01", "2018-04-01")).collect()]
     assert got == [False, True, True, False]
+
+
+def test_week_and_month_jobs_ignore_session_zone(spark):
+    root = data_path("sf0.001")
+    before = sorted(questions.q15_weekly_gmv(spark, root).collect())
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        after = sorted(questions.q15_weekly_gmv(spark, root).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after and all(r["week"].weekday() == 0 for r in after)

@@ -54,3 +54,28 @@ def test_incremental_refresh_equals_full_rebuild_and_resumes(spark, scratch_dir)
     rerun_day = sorted(done)[0]
     again = refresh_order_fact(spark, root, base, rerun=(rerun_day,))
     assert same(again, full) and again.count() == full.count()
+
+
+def test_streams_in_several_batches_with_late_rows(spark, scratch_dir):
+    """Split the tables into files written newest-first, so later batches
+    bring lines and reviews of days already counted; the results must still
+    equal the batch computation."""
+    import os
+    import shutil
+
+    src = data_path("odd")
+    root = scratch_dir + "/split"
+    os.makedirs(root, exist_ok=True)
+    for name in os.listdir(src):
+        if name.endswith(".parquet") and name not in ("mkt_order_items.parquet", "mkt_reviews.parquet"):
+            shutil.copy(os.path.join(src, name), os.path.join(root, name))
+    t = Tables(spark, src)
+    t.mkt_order_items.repartitionByRange(4, F.col("shipping_limit_date").desc()).write.parquet(
+        root + "/mkt_order_items.parquet")
+    t.mkt_reviews.repartition(5).write.parquet(root + "/mkt_reviews.parquet")
+    batch_gmv = lines_with_orders(t).groupBy(F.to_date("local_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("price").alias("gmv"))
+    got = stream_daily_gmv(spark, root, out_dir=scratch_dir + "/s3", files_per_batch=1)
+    assert same(got, batch_gmv)
+    kept = stream_review_dedupe(spark, root, out_dir=scratch_dir + "/s4", files_per_batch=1)
+    assert same(kept, dedupe_reviews(t.mkt_reviews))
