@@ -3,6 +3,7 @@ tables, and the mart tests run over what was written."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -152,6 +153,14 @@ def dim_products(t, out_dir=None, publish=True):
     return _publish(t, m.dim_products(t.mkt_products, t.category_translation), "dim_products", out_dir, publish)
 
 
+def publish_concurrently(frames: dict[str, DataFrame], put, max_workers: int = 4) -> dict[str, DataFrame]:
+    """Run ``put(df, name)`` for independent tables from a few threads; each
+    call is its own Spark job, so small tables do not wait for large ones."""
+    with ThreadPoolExecutor(max_workers=max(1, max_workers)) as pool:
+        futures = {name: pool.submit(put, df, name) for name, df in frames.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def _row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     counts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
@@ -161,17 +170,18 @@ def _row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 @job
-def load_raw_tables(t, out_dir=None):
+def load_raw_tables(t, out_dir=None, max_workers=4):
     """Read the eight raw tables with their declared schemas (failing on a
     missing column or a changed type), write each unchanged as a typed staging
     table stg_<name>, and report the rows each held."""
     out = out_dir or default_output_dir(t.spark, "staging", t.root)
-    written = {name: publish_table(t.get(name), f"stg_{name}", out) for name in RAW_TABLES}
-    return _row_counts(written)
+    frames = {name: t.get(name) for name in RAW_TABLES}
+    written = publish_concurrently(frames, lambda df, name: publish_table(df, f"stg_{name}", out), max_workers)
+    return _row_counts({name: written[name] for name in RAW_TABLES})
 
 
 @job
-def build_marts(t, out_dir=None, tz=LOCAL_TZ):
+def build_marts(t, out_dir=None, tz=LOCAL_TZ, max_workers=4):
     """Build and publish the eight marts, then run the mart tests on the
     written tables and publish the test report as mart_test_report.
 
@@ -187,17 +197,22 @@ def build_marts(t, out_dir=None, tz=LOCAL_TZ):
         sort = ("purchased_at",) if name.startswith("fct_") else ()
         return publish_table(df, name, out, COLUMN_DOCS, sort)
 
-    written = {}
-    written["dim_sellers"] = put(m.dim_sellers(t.mkt_sellers), "dim_sellers")
-    written["dim_products"] = put(m.dim_products(t.mkt_products, t.category_translation), "dim_products")
-    written["dim_customers"] = put(m.dim_customers(t.mkt_customers, t.mkt_orders), "dim_customers")
-    written["dim_dates"] = put(m.dim_dates(t.spark), "dim_dates")
-    written["fct_orders"] = put(m.fct_orders(t.mkt_orders, t.mkt_customers, tz), "fct_orders")
+    # Marts that do not read each other are written concurrently (separate
+    # Spark jobs sharing the cluster); the line fact then reads back the
+    # published order fact and product dimension.
+    first = {
+        "dim_sellers": m.dim_sellers(t.mkt_sellers),
+        "dim_products": m.dim_products(t.mkt_products, t.category_translation),
+        "dim_customers": m.dim_customers(t.mkt_customers, t.mkt_orders),
+        "dim_dates": m.dim_dates(t.spark),
+        "fct_orders": m.fct_orders(t.mkt_orders, t.mkt_customers, tz),
+        "fct_order_payments": m.fct_order_payments(t.mkt_payments, t.mkt_orders),
+        "fct_order_reviews": m.fct_order_reviews(t.mkt_reviews, t.mkt_orders),
+    }
+    written = publish_concurrently(first, put, max_workers)
     written["fct_order_items"] = put(
         m.fct_order_items(t.mkt_order_items, written["fct_orders"], t.mkt_sellers, written["dim_products"]),
         "fct_order_items",
     )
-    written["fct_order_payments"] = put(m.fct_order_payments(t.mkt_payments, t.mkt_orders), "fct_order_payments")
-    written["fct_order_reviews"] = put(m.fct_order_reviews(t.mkt_reviews, t.mkt_orders), "fct_order_reviews")
     publish_table(quality_report(written, MART_CHECKS), "mart_test_report", out)
     return _row_counts({name: written[name] for name in MART_NAMES})
