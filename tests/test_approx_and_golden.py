@@ -43,3 +43,34 @@ def test_golden_cells_round_trip(spark, scratch_dir):
         assert got[(i, "category")][0] == row["category"]
         assert got[(i, "gmv")][1] == float(row["gmv"])
     assert cells.select("question_id").distinct().count() <= 37
+
+
+def test_every_golden_answer_round_trips(spark, scratch_dir):
+    import datetime as dt
+    from decimal import Decimal
+
+    from martforge.plans.golden import GOLDEN
+
+    root = data_path("sf0.01")
+    cells = {}
+    for r in answer_golden_questions(spark, root, out_dir=scratch_dir + "/golden-all").collect():
+        cells[(r["question_id"], r["row_pos"], r["col_pos"])] = (r["col_name"], r["text_value"], r["num_value"])
+    expected = {}
+    for n, (job, keys) in GOLDEN.items():
+        df = job(spark, root)
+        rows = df.collect()
+        rows.sort(key=lambda row: tuple((row[k] is not None, row[k]) for k in keys))
+        for i, row in enumerate(rows):
+            for j, name in enumerate(df.columns):
+                v = row[name]
+                if v is None:
+                    expected[(n, i, j)] = (name, None, None)
+                elif isinstance(v, bool):
+                    expected[(n, i, j)] = (name, "true" if v else "false", None)
+                elif isinstance(v, (int, float, Decimal)):
+                    expected[(n, i, j)] = (name, None, float(v))
+                elif isinstance(v, dt.date):
+                    expected[(n, i, j)] = (name, v.isoformat(), None)
+                else:
+                    expected[(n, i, j)] = (name, v, None)
+    assert cells == expected
