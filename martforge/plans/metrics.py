@@ -116,10 +116,12 @@ def seller_gmv(t, tz=LOCAL_TZ) -> DataFrame:
 def top_seller_shares(t, fractions=(0.1, 0.2), tz=LOCAL_TZ) -> DataFrame:
     """GMV of the top floor(n x f) sellers by GMV (ties by seller_id), per fraction."""
     ranked = global_rank(seller_gmv(t, tz), "gmv", ("seller_id",), total_col="_n")
-    aggs = [F.sum("gmv").alias("total_gmv"), F.max("_n").alias("n")]
+    # Sums of per-seller sums never exceed the platform total, which the
+    # line-level sum holds in decimal(22,2).
+    aggs = [F.sum("gmv").cast("decimal(22,2)").alias("total_gmv"), F.max("_n").alias("n")]
     for i, f in enumerate(fractions):
         k = F.floor(F.col("_n").cast("decimal(20,0)") * F.lit(Decimal(str(f))))
-        aggs.append(F.sum(F.when(F.col("rank") <= k, F.col("gmv"))).alias(f"top_{i}"))
+        aggs.append(F.sum(F.when(F.col("rank") <= k, F.col("gmv"))).cast("decimal(22,2)").alias(f"top_{i}"))
     totals = ranked.agg(*aggs)
     n = F.coalesce(F.col("n"), F.lit(0)).cast("decimal(20,0)")
     rows = [
