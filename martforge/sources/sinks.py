@@ -59,8 +59,14 @@ def publish_table(
         # period filters skip row groups; no shuffle is added.
         out = out.sortWithinPartitions(*sort_within)
     out.write.mode("errorifexists").parquet(path)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet", schema=out.schema)
+    if spark.catalog.tableExists(name) and spark.table(name).schema == out.schema:
+        # Same columns: move the name to the new version in one catalog step,
+        # so readers see either the old or the new table, never none.
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=path, source="parquet", schema=out.schema)
     return spark.table(name)
 
 
