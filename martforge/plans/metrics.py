@@ -15,15 +15,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martforge.functions.rules import (
-    COMPLETED_STATUSES, LOCAL_TZ, REGION_NAMES, day_diff, is_completed, month_label, ratio,
-    region_of, score_label, growth,
-)
+from martforge.functions.rules import LOCAL_TZ, growth, month_label, ratio, region_of, score_label
 from martforge.operators.marts import dim_customers
 from martforge.operators.ranking import global_rank
 from martforge.plans.common import (
-    customer_states, job, lines_with_orders, month_of, month_spine, orders_in, reviews_kept,
-    reviews_with_orders, share_of_total, with_category, with_customer, with_seller_state,
+    job, lines_with_orders, month_of, month_spine, orders_in, reviews_kept, reviews_with_orders,
+    share_of_total, with_category, with_seller_state,
 )
 
 # --------------------------------------------------------------------------- sales

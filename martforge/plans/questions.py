@@ -17,12 +17,11 @@ from martforge.functions.rules import (
     DEPARTMENTS, LOCAL_TZ, REGIONS, growth, month_label, quarter_label, ratio,
 )
 from martforge.plans.common import (
-    customer_states, job, lines_with_orders, orders_in, product_categories, reviews_kept,
-    reviews_with_orders, share_of_total, with_category, with_customer, with_seller_state,
+    job, lines_with_orders, orders_in, product_categories, reviews_kept, reviews_with_orders,
+    share_of_total, with_category, with_customer, with_seller_state,
 )
 from martforge.plans.metrics import (
-    completed_payments, coverage, delivered_orders, person_orders, repeat_purchase_rate,
-    top_seller_shares, first_orders,
+    coverage, delivered_orders, first_orders, repeat_purchase_rate, top_seller_shares,
 )
 
 Q1_2018 = ("2018-01-01", "2018-04-01")
