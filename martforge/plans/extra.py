@@ -10,6 +10,7 @@ from martforge.plans.common import job, lines_with_orders, orders_in, reviews_ke
 from martforge.plans.glossary import period_growth
 from martforge.plans.marts import mart_frames
 from martforge.plans.metrics import person_orders
+from martforge.plans.quality import reconcile_payments
 
 
 @job
@@ -77,3 +78,17 @@ def weekly_region_gmv_growth(t, tz=LOCAL_TZ):
         F.col("customer_region").alias("region"), F.col("period").alias("week"), "gmv",
         F.col("prior_gmv").alias("previous_gmv"), "growth",
     )
+
+
+@job
+def payment_reconciliation_by_month(t, tolerance="0.00", tz=LOCAL_TZ):
+    """Reconciliation issues per local purchase month of the order and issue:
+    how many orders, and the summed difference (payments minus price plus
+    freight) of the mismatches. Orders missing from the orders table have a
+    NULL month."""
+    issues = reconcile_payments.over(t, tolerance=tolerance)
+    months = orders_in(t, tz).select("order_id", month_label(F.col("purchased_at_sao_paulo")).alias("month"))
+    joined = issues.join(months, "order_id", "left")
+    return joined.groupBy("month", "issue").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("difference").alias("difference")
+    )
