@@ -25,6 +25,23 @@ def _bucket_expr(value: Column, bounds: list, descending: bool) -> Column:
     return expr
 
 
+def _tie_bounds(keyed: DataFrame, heavy: list, tiebreak: str, pieces: int, sample_rows: int = 20000) -> list:
+    """Boundaries that cut the tie-break values of heavy buckets into pieces,
+    from a sample of bounded size (at most ``sample_rows`` values reach the driver)."""
+    rows = keyed.filter(F.col("_bucket").isin(*heavy))
+    total = rows.count()
+    if total == 0:
+        return []
+    sample = rows.select(tiebreak)
+    if total > sample_rows:
+        sample = sample.sample(fraction=sample_rows / total, seed=17)
+    values = sorted(r[0] for r in sample.limit(sample_rows).collect() if r[0] is not None)
+    if not values:
+        return []
+    step = max(1, len(values) // pieces)
+    return sorted(set(values[step::step]))
+
+
 def global_rank(
     df: DataFrame,
     value: str,
@@ -39,6 +56,11 @@ def global_rank(
     ``value`` is numeric and non-NULL; ``tiebreak`` columns are ascending and
     should make the order total. With ``total_col`` the row count of the whole
     input is added as well.
+
+    A bucket whose rows all share one value and that holds far more than its
+    share of rows (a heavy tie) is cut further into ranges of the first
+    tie-break column, so a tie held by a third of the rows is still ranked by
+    many tasks.
     """
     spark = df.sparkSession
     if buckets is None:
@@ -52,21 +74,40 @@ def global_rank(
     else:
         bounds = []
     keyed = df.withColumn("_bucket", _bucket_expr(col.cast("double"), bounds, descending))
+    sub = F.lit(0)
+    if tiebreak and buckets > 1:
+        # One row per bucket reaches the driver.
+        stats = keyed.groupBy("_bucket").agg(
+            F.count(F.lit(1)).alias("n"), F.min(col).alias("lo"), F.max(col).alias("hi")
+        ).collect()
+        total = sum(r["n"] for r in stats)
+        heavy = [r["_bucket"] for r in stats if r["lo"] == r["hi"] and r["n"] > 2 * total / buckets]
+        if heavy:
+            cuts = _tie_bounds(keyed, heavy, tiebreak[0], buckets)
+            first = F.col(tiebreak[0])
+            pieces = F.lit(0)
+            for c in cuts:
+                pieces = pieces + F.when(first >= F.lit(c), 1).otherwise(0)
+            sub = F.when(F.col("_bucket").isin(*heavy), pieces).otherwise(F.lit(0))
+    keyed = keyed.withColumn("_sub", sub)
     primary = col.desc() if descending else col.asc()
     order = [primary] + [F.col(c).asc() for c in tiebreak]
-    ranked = keyed.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
-    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per bucket: a proven size bound, so broadcasting it is safe.
+    ranked = keyed.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_bucket", "_sub").orderBy(*order))
+    )
+    sizes = keyed.groupBy("_bucket", "_sub").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per (bucket, piece): a proven size bound, so broadcasting it is safe.
     offsets = sizes.select(
-        "_bucket",
+        "_bucket", "_sub",
         F.coalesce(
-            F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            F.sum("_n").over(Window.orderBy("_bucket", "_sub").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
         ).alias("_offset"),
         F.sum("_n").over(Window.partitionBy()).alias("_total"),
     )
-    out = ranked.join(F.broadcast(offsets), "_bucket").withColumn(
+    out = ranked.join(F.broadcast(offsets), ["_bucket", "_sub"]).withColumn(
         rank_col, (F.col("_offset") + F.col("_local")).cast("int")
     )
     if total_col:
         out = out.withColumn(total_col, F.col("_total").cast("bigint"))
-    return out.drop("_bucket", "_local", "_offset", "_total")
+    return out.drop("_bucket", "_sub", "_local", "_offset", "_total")

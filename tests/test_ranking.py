@@ -26,3 +26,13 @@ def test_global_rank_ascending_and_empty(spark):
     got = {r["k"]: r["rank"] for r in global_rank(df, "v", ("k",), descending=False, buckets=2).collect()}
     assert got == {"b": 1, "c": 2, "a": 3}
     assert global_rank(df.limit(0), "v", ("k",)).count() == 0
+
+
+def test_heavy_tie_is_split_and_still_exact(spark):
+    # Half of the rows share one value; ties are broken by the key.
+    rows = [(f"k{i:05d}", 7.0 if i % 2 else float(i)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    ranked = global_rank(df, "v", ("k",), buckets=8)
+    got = {r["k"]: r["rank"] for r in ranked.collect()}
+    ordered = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert got == {k: i + 1 for i, (k, _) in enumerate(ordered)}
