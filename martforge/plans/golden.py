@@ -3,6 +3,7 @@ cells, the same shape recorded agent answers are graded in."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -66,9 +67,22 @@ def result_cells(question_id: int, result: DataFrame, keys) -> DataFrame:
     )
 
 
-def golden_cells(t) -> DataFrame:
-    """Cells of all 37 answers as one plan."""
-    parts = [result_cells(n, fn.over(t), keys) for n, (fn, keys) in sorted(GOLDEN.items())]
+def golden_cells(t, planners: int = 4) -> DataFrame:
+    """Cells of all 37 answers as one plan.
+
+    The 37 plans are built from a few threads: building a plan is mostly
+    waiting on the JVM's analyzer. Shared frames and raw tables are created
+    first, on the calling thread, so the threads only read them.
+    """
+    from martforge.plans.common import lines_with_orders, orders_in, product_categories, reviews_kept
+
+    for name in ("mkt_orders", "mkt_customers", "mkt_order_items", "mkt_payments", "mkt_reviews",
+                 "mkt_products", "mkt_sellers", "category_translation"):
+        t.get(name)
+    lines_with_orders(t), orders_in(t), reviews_kept(t), product_categories(t)
+    items = sorted(GOLDEN.items())
+    with ThreadPoolExecutor(max_workers=max(1, planners)) as pool:
+        parts = list(pool.map(lambda item: result_cells(item[0], item[1][0].over(t), item[1][1]), items))
     return reduce(DataFrame.unionByName, parts)
 
 
