@@ -13,6 +13,7 @@ processing-time trigger instead.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +33,13 @@ def stream_source(spark: SparkSession, root: str, name: str, files_per_batch: in
     return reader.parquet(table_path(root, name) + "*")
 
 
-def read_latest_version(spark: SparkSession, base: str) -> DataFrame:
-    """The newest complete version under ``base`` (folders named v=<token>)."""
-    versions = spark.read.parquet(base).select("v").distinct().agg(F.max("v").alias("v")).first()["v"]
+def read_latest_version(spark: SparkSession, base: str, schema: str) -> DataFrame:
+    """The newest complete version under ``base`` (folders named v=<token>);
+    an empty table of ``schema`` when nothing has been written yet."""
+    try:
+        versions = spark.read.parquet(base).select("v").distinct().agg(F.max("v").alias("v")).first()["v"]
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(f"{base}/v={versions}")
 
 
@@ -44,6 +49,9 @@ def _run(query_builder, checkpoint: str):
     return query
 
 
+DAILY_GMV_SCHEMA = "day date, lines bigint, gmv decimal(22,2)"
+
+
 def daily_gmv_stream(lines: DataFrame, orders: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     """Streaming daily GMV: lines joined to the static orders table, completed
     orders only, grouped by local purchase day. No watermark: a line arriving
@@ -70,10 +78,14 @@ def stream_daily_gmv(spark: SparkSession, root: str, out_dir: str | None = None,
 
     _run(daily.writeStream.outputMode("complete").foreachBatch(publish),
          state_dir(spark, f"daily_gmv/{input_tag(root)}"))
-    return read_latest_version(spark, base)
+    return read_latest_version(spark, base, DAILY_GMV_SCHEMA)
 
 
 REVIEW_KEY = ("review_id", "order_id")
+KEPT_REVIEW_SCHEMA = (
+    "review_id string, order_id string, review_score int, review_creation_date timestamp_ntz, "
+    "review_answer_timestamp timestamp_ntz"
+)
 
 
 def kept_reviews_stream(reviews: DataFrame) -> DataFrame:
@@ -90,7 +102,10 @@ def kept_reviews_stream(reviews: DataFrame) -> DataFrame:
 
 def current_reviews(spark: SparkSession, changes: str) -> DataFrame:
     """The review table as of the last batch: per key, the row of its latest change."""
-    log = spark.read.parquet(changes)
+    try:
+        log = spark.read.parquet(changes)
+    except AnalysisException:
+        return spark.createDataFrame([], KEPT_REVIEW_SCHEMA)
     row = F.struct("review_score", "review_creation_date", "review_answer_timestamp")
     latest = log.groupBy(*REVIEW_KEY).agg(F.max_by(row, F.col("batch_id")).alias("r"))
     return latest.select(*REVIEW_KEY, "r.*")

@@ -79,3 +79,26 @@ def test_streams_in_several_batches_with_late_rows(spark, scratch_dir):
     assert same(got, batch_gmv)
     kept = stream_review_dedupe(spark, root, out_dir=scratch_dir + "/s4", files_per_batch=1)
     assert same(kept, dedupe_reviews(t.mkt_reviews))
+
+
+def test_stream_restart_after_new_files_counts_each_line_once(spark, scratch_dir):
+    import os
+    import shutil
+
+    src = data_path("odd")
+    root = scratch_dir + "/grow"
+    os.makedirs(root, exist_ok=True)
+    for name in ("mkt_orders.parquet", "mkt_customers.parquet"):
+        shutil.copy(os.path.join(src, name), os.path.join(root, name))
+    t = Tables(spark, src)
+    lines = t.mkt_order_items
+    early = lines.filter(F.col("shipping_limit_date") < F.lit("2018-01-01").cast("timestamp_ntz"))
+    late = lines.exceptAll(early)
+    early.write.mode("append").parquet(root + "/mkt_order_items.parquet")
+    first = stream_daily_gmv(spark, root, out_dir=scratch_dir + "/s5")
+    assert first.count() > 0
+    late.write.mode("append").parquet(root + "/mkt_order_items.parquet")
+    second = stream_daily_gmv(spark, root, out_dir=scratch_dir + "/s5")
+    batch = lines_with_orders(t).groupBy(F.to_date("local_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("price").alias("gmv"))
+    assert same(second, batch)
