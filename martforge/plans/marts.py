@@ -118,38 +118,42 @@ def fct_orders(t, out_dir=None, publish=True, tz=LOCAL_TZ):
 
 @job
 def fct_order_items(t, out_dir=None, publish=True, tz=LOCAL_TZ):
-    """Line fact: each line with order, customer, seller and product attributes."""
+    """Line fact: each line with order, customer, seller and product
+    attributes; written as table fct_order_items."""
     frames = mart_frames(t, tz)
     return _publish(t, frames["fct_order_items"], "fct_order_items", out_dir, publish)
 
 
 @job
 def fct_order_payments(t, out_dir=None, publish=True):
-    """Payment fact: each payment record with its order's purchase time and completion."""
+    """Payment fact: each payment record with its order's purchase time and
+    completion; written as table fct_order_payments."""
     return _publish(t, m.fct_order_payments(t.mkt_payments, t.mkt_orders), "fct_order_payments", out_dir, publish)
 
 
 @job
 def fct_order_reviews(t, out_dir=None, publish=True):
-    """Review fact: one review per (review, order) with score flags and order time."""
+    """Review fact: one review per (review, order) with score flags and order
+    time; written as table fct_order_reviews."""
     return _publish(t, m.fct_order_reviews(t.mkt_reviews, t.mkt_orders), "fct_order_reviews", out_dir, publish)
 
 
 @job
 def dim_customers(t, out_dir=None, publish=True):
-    """Person dimension: latest address, first and last purchase, completed orders."""
+    """Person dimension: latest address, first and last purchase, completed
+    orders; written as table dim_customers."""
     return _publish(t, m.dim_customers(t.mkt_customers, t.mkt_orders), "dim_customers", out_dir, publish)
 
 
 @job
 def dim_sellers(t, out_dir=None, publish=True):
-    """Seller dimension with region and padded postal prefix."""
+    """Seller dimension with region and padded postal prefix; written as table dim_sellers."""
     return _publish(t, m.dim_sellers(t.mkt_sellers), "dim_sellers", out_dir, publish)
 
 
 @job
 def dim_products(t, out_dir=None, publish=True):
-    """Product dimension with English category and department."""
+    """Product dimension with English category and department; written as table dim_products."""
     return _publish(t, m.dim_products(t.mkt_products, t.category_translation), "dim_products", out_dir, publish)
 
 
