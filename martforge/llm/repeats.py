@@ -87,13 +87,15 @@ def _shared_anchors(texts: DataFrame, groups: int, length: int) -> DataFrame:
             for group, part in sent.groupby("group"):
                 yield pd.DataFrame({
                     "group": [group if group >= 0 else int(part["doc"].iloc[0]) % groups], "known": [group < 0],
-                    "anchors": [part["anchor"].to_numpy().tobytes()], "docs": [part["doc"].to_numpy().tobytes()],
+                    "anchors": [part["anchor"].to_numpy().tobytes()], "docs": [np.diff(part["doc"], prepend=0).tobytes()],
                     "shared": [part["shared"].to_numpy().tobytes()]})
 
     def settled(rows: pd.DataFrame) -> pd.DataFrame:
         def unpacked(part: pd.DataFrame) -> pd.DataFrame:
-            return pd.DataFrame({name: np.frombuffer(b"".join(part[name]), kind) for name, kind in (
-                ("anchors", np.int64), ("docs", np.int64), ("shared", bool))})
+            steps = [np.cumsum(np.frombuffer(d, np.int64)) for d in part["docs"]]  # sorted ids compress well as steps
+            return pd.DataFrame({"anchors": np.frombuffer(b"".join(part["anchors"]), np.int64),
+                                 "docs": np.concatenate([np.empty(0, np.int64), *steps]),
+                                 "shared": np.frombuffer(b"".join(part["shared"]), bool)})
 
         asked = unpacked(rows[~rows["known"]]).sort_values("anchors", ignore_index=True)
         met = asked["anchors"].duplicated(keep=False) | asked["shared"]
@@ -104,6 +106,11 @@ def _shared_anchors(texts: DataFrame, groups: int, length: int) -> DataFrame:
     return packed.groupBy("group").applyInPandas(settled, "doc_id long, anchor long")
 
 
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return ids_and_texts(docs, id_col, text_col).select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+
+
 def repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      length: int = LENGTH) -> DataFrame:
     """Where strings of ``length`` bytes start that a document with a smaller id has too.
@@ -111,13 +118,13 @@ def repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Returns doc_id, first and stop (exclusive), positions in the text's UTF-8
     bytes. Ids are integers; rows without one are left out.
     """
-    texts = ids_and_texts(docs, id_col, text_col).filter("doc_id is not null").select(
-        F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    texts = _texts(docs, id_col, text_col)
     groups = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP
-    anchors = _shared_anchors(texts, groups, length).groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+    anchors = _shared_anchors(texts.filter("doc_id is not null"), groups, length).groupBy(F.col("doc_id").alias("id")).agg(
+        F.collect_list("anchor").alias("anchors"))
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in _chunks(batches):
+        for rows in _chunks(batch[batch["anchors"].notna()] for batch in batches):
             texts, ids = rows["text"].tolist(), rows["doc_id"].tolist()
             owner, first, stop, anchor = _segments(texts, length)
             wanted = np.isin(anchor.view(np.int64), np.concatenate(rows["anchors"].tolist()))
@@ -148,7 +155,8 @@ def repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                              "stop": (hit + shift)[last] + 1})
         return pd.concat([rows.loc[known, ["doc_id", "first", "stop"]], runs])
 
-    return (texts.join(anchors, "doc_id").mapInPandas(
+    # A left join, as in remove_repeats, so that Spark shuffles the texts once for both.
+    return (texts.join(anchors, texts["doc_id"] == anchors["id"], "left").mapInPandas(
         compared, "group long, doc_id long, first long, stop long, string binary")
         .groupBy("group").applyInPandas(matched, "doc_id long, first long, stop long"))
 
@@ -163,7 +171,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     runs = repeated_strings(docs, id_col, text_col, length).groupBy(F.col("doc_id").alias("run_id")).agg(
         F.collect_list("first").alias("first"), F.collect_list("stop").alias("stop"))
-    rows = ids_and_texts(docs, id_col, text_col).withColumn("text", F.col("text").cast("binary"))
+    rows = _texts(docs, id_col, text_col)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -180,9 +188,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield pd.concat([batch[["doc_id"]], pd.DataFrame(
                 found, columns=["n_bytes", "spans", "kept"], index=batch.index)], axis=1)
 
-    id_type = rows.schema["doc_id"].dataType.simpleString()
     return rows.join(runs, rows["doc_id"] == runs["run_id"], "left").mapInPandas(
-        cut, f"doc_id {id_type}, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
+        cut, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
 
 
 def cut_repeats(spark: SparkSession, root: str) -> DataFrame:
