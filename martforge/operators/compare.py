@@ -25,7 +25,8 @@ because of a cap.
 from __future__ import annotations
 
 import sys
-from collections import Counter
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict, deque
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -76,123 +77,129 @@ def strict_equal(answers: DataFrame, expected: DataFrame, keys=("run_id", "quest
 # ----------------------------------------------------------------- per-record search
 
 
-def _pairings(ncols: int, feasible):
-    """All one-to-one maps answer column -> expected column allowed by ``feasible``."""
-    order = sorted(range(ncols), key=lambda i: len(feasible[i]))
-    used = [False] * ncols
-    chosen = [None] * ncols
+def _columns_pair(a, e, feasible, rows_fit) -> bool:
+    """Can the columns of ``a`` be paired with those of ``e`` so that the rows fit?
 
-    def extend(k):
-        if k == ncols:
-            yield list(chosen)
-            return
-        i = order[k]
-        for j in feasible[i]:
-            if not used[j]:
-                used[j] = True
-                chosen[i] = j
-                yield from extend(k + 1)
-                used[j] = False
+    Columns are paired one at a time, those with fewest partners first, and a
+    partial pairing goes on only if the rows fit on the columns paired so far.
+    Of expected columns with the same content only one is tried.
+    """
+    width = len(feasible)
+    order = sorted(range(width), key=lambda i: len(feasible[i]))
+    content = [tuple(row[j] for row in e) for j in range(width)]
+
+    def extend(left, right):
+        if len(left) == width:
+            return True
+        tried = set()
+        for j in feasible[order[len(left)]]:
+            if j in right or content[j] in tried:
+                continue
+            tried.add(content[j])
+            mine, theirs = [*left, order[len(left)]], [*right, j]
+            if rows_fit([tuple(row[i] for i in mine) for row in a], [tuple(row[k] for k in theirs) for row in e]):
+                if extend(mine, theirs):
+                    return True
+        return False
 
-    yield from extend(0)
+    return extend([], [])
 
 
-def column_tolerant_match(ans, exp) -> bool:
-    """Bag equality of rows under some one-to-one pairing of columns."""
-    na, ka, a = ans
-    ne, ke, e = exp
-    if na != ne or ka != ke:
+def _match(ans, exp, columns_fit, rows_fit) -> bool:
+    rows, width, a = ans
+    if (rows, width) != exp[:2]:
         return False
-    if na == 0:
+    if rows == 0:
         return True
+    e = exp[2]
     if a is None or e is None:
         return False
-    a_cols = [Counter(row[i] for row in a) for i in range(ka)]
-    e_cols = [Counter(row[j] for row in e) for j in range(ke)]
-    feasible = [[j for j in range(ke) if a_cols[i] == e_cols[j]] for i in range(ka)]
-    if any(not f for f in feasible):
-        return False
-    expected_rows = Counter(tuple(row) for row in e)
-    for pairing in _pairings(ka, feasible):
-        placed = [None] * ke
-        for i, j in enumerate(pairing):
-            placed[j] = i
-        if Counter(tuple(row[placed[j]] for j in range(ke)) for row in a) == expected_rows:
-            return True
-    return False
+    a_cols, e_cols = ([[row[i] for row in grid] for i in range(width)] for grid in (a, e))
+    feasible = [[j for j in range(width) if columns_fit(x, e_cols[j])] for x in a_cols]
+    return all(feasible) and _columns_pair(a, e, feasible, rows_fit)
 
 
-def _close(x, y, rel_tol, abs_tol) -> bool:
-    return abs(x - y) <= max(abs_tol, rel_tol * max(abs(x), abs(y)))
+def _same_bag(xs, ys) -> bool:
+    return Counter(xs) == Counter(ys)
 
 
-def _cell_match(x, y, rel_tol, abs_tol) -> bool:
-    # Cells are (number or None, text or None).
-    if x[1] is None or y[1] is None:
-        return x[1] is None and y[1] is None
-    if x[0] is not None and y[0] is not None:
-        return _close(x[0], y[0], rel_tol, abs_tol)
-    if x[0] is not None or y[0] is not None:
-        return False
-    return x[1] == y[1]
+def column_tolerant_match(ans, exp) -> bool:
+    """Bag equality of rows under some one-to-one pairing of columns."""
+    return _match(ans, exp, _same_bag, _same_bag)
 
 
-def _column_feasible(xs, ys, rel_tol, abs_tol) -> bool:
-    """Necessary condition for a column pair: texts and NULLs agree as
-    multisets, and the sorted numbers match pairwise within tolerance."""
-    xn = sorted(v[0] for v in xs if v[1] is not None and v[0] is not None)
-    yn = sorted(v[0] for v in ys if v[1] is not None and v[0] is not None)
-    if len(xn) != len(yn):
-        return False
-    xt = Counter(v[1] for v in xs if v[1] is None or v[0] is None)
-    yt = Counter(v[1] for v in ys if v[1] is None or v[0] is None)
-    if xt != yt:
-        return False
-    return all(_close(p, q, rel_tol, abs_tol) for p, q in zip(xn, yn))
+def _close(x, y, rel_tol, abs_tol) -> bool:
+    return abs(x - y) <= max(abs_tol, rel_tol * max(abs(x), abs(y)))
 
 
-def _perfect_matching(n: int, adj) -> bool:
-    """Is there a perfect matching in the bipartite graph (augmenting paths)?"""
-    match_e = [-1] * n
+def _numbers_by_text(rows) -> dict:
+    """The numbers of each row, gathered under its other cells. Cells are (number or None, text or None)."""
+    found = defaultdict(list)
+    for row in rows:
+        is_number = [c[0] is not None and c[1] is not None for c in row]
+        found[tuple(n or c[1] for n, c in zip(is_number, row))].append(tuple(c[0] for n, c in zip(is_number, row) if n))
+    return found
 
-    def augment(i, seen):
-        for j in adj[i]:
-            if not seen[j]:
-                seen[j] = True
-                if match_e[j] == -1 or augment(match_e[j], seen):
-                    match_e[j] = i
-                    return True
-        return False
 
-    for i in range(n):
-        if not augment(i, [False] * n):
-            return False
+def _all_placed(xs, ys, rel_tol, abs_tol) -> bool:
+    """Can every vector of ``xs`` get one of ``ys`` of its own, close in each number?
+
+    Equal vectors are handled together with their counts. Vectors are placed
+    one after the other; placed ones move on where that makes room.
+    """
+    near = lambda x, y: all(_close(p, q, rel_tol, abs_tol) for p, q in zip(x, y))
+    if all(map(near, sorted(xs), sorted(ys))):
+        return True
+    left, right = list(Counter(xs).items()), sorted(Counter(ys).items())
+    first = [y[0] for y, _ in right]
+    partners = []
+    for x, _ in left:
+        reach = max(abs_tol, 2 * rel_tol * abs(x[0])) * (1 + 1e-9)  # enough for any tolerance up to a half
+        lo, hi = (bisect_left(first, x[0] - reach), bisect_right(first, x[0] + reach)) if rel_tol <= 0.5 else (0, len(right))
+        partners.append([j for j in range(lo, hi) if near(x, right[j][0])])
+    free = [n for _, n in right]
+    placed = [Counter() for _ in right]  # placed[j][i]: how many of left i are at right j
+    for i, (_, count) in enumerate(left):
+        while count:
+            came, via, queue, end = {}, {i: None}, deque([i]), None
+            while queue and end is None:
+                at = queue.popleft()
+                for j in partners[at]:
+                    if j not in came:
+                        came[j] = at
+                        if free[j]:
+                            end = j
+                            break
+                        for k, n in placed[j].items():
+                            if n and k not in via:
+                                via[k] = j
+                                queue.append(k)
+            if end is None:
+                return False
+            # Follow the path back: each vector on it moves to the next place.
+            moves = []
+            while end is not None:
+                moves.append((came[end], via[came[end]], end))
+                end = moves[-1][1]
+            step = min([count, free[moves[0][2]], *(placed[source][k] for k, source, _ in moves[:-1])])
+            free[moves[0][2]] -= step
+            count -= step
+            for k, source, to in moves:
+                placed[to][k] += step
+                if source is not None:
+                    placed[source][k] -= step
     return True
 
 
 def approximate_match(ans, exp, rel_tol=REL_TOL, abs_tol=ABS_TOL) -> bool:
     """Some pairing of columns and of rows makes every paired cell match."""
-    na, ka, a = ans
-    ne, ke, e = exp
-    if na != ne or ka != ke:
-        return False
-    if na == 0:
-        return True
-    if a is None or e is None:
-        return False
-    a_cols = [[row[i] for row in a] for i in range(ka)]
-    e_cols = [[row[j] for row in e] for j in range(ke)]
-    feasible = [[j for j in range(ke) if _column_feasible(a_cols[i], e_cols[j], rel_tol, abs_tol)] for i in range(ka)]
-    if any(not f for f in feasible):
-        return False
-    for pairing in _pairings(ka, feasible):
-        adj = [
-            [r2 for r2 in range(ne) if all(_cell_match(a[r1][i], e[r2][pairing[i]], rel_tol, abs_tol) for i in range(ka))]
-            for r1 in range(na)
-        ]
-        if all(adj) and _perfect_matching(na, adj):
-            return True
-    return False
+
+    def rows_fit(a, e):
+        a, e = _numbers_by_text(a), _numbers_by_text(e)
+        return {k: len(v) for k, v in a.items()} == {k: len(v) for k, v in e.items()} and all(
+            _all_placed(xs, e[text], rel_tol, abs_tol) for text, xs in a.items() if xs[0])
+
+    return _match(ans, exp, lambda x, y: rows_fit([(c,) for c in x], [(c,) for c in y]), rows_fit)
 
 
 TOLERANT_SCHEMA = T.StructType([

@@ -17,7 +17,6 @@ from martforge.sources.sinks import default_output_dir, publish_table
 
 ANSWERABLE = (1, 37)
 PASSING = ("strict", "column_tolerant", "approximate", "declined_ok", "judge_pass")
-MAX_QUESTIONS = 10_000
 
 
 def _out(t, out_dir):
@@ -51,6 +50,18 @@ def _expected_per_record(records: DataFrame, expected: DataFrame) -> DataFrame:
     return records.select("run_id", "question_id").join(expected, "question_id", "inner")
 
 
+def _with_row_counts(flags: DataFrame, records: DataFrame, expected: DataFrame) -> DataFrame:
+    """Turn flags off where an answer has another number of rows than expected.
+    Rows are objects of the result array, so empty objects count, though they have no cells."""
+    wanted = expected.groupBy("question_id").agg((F.max("row_pos") + 1).alias("_wanted"))
+    counts = records.select("run_id", "question_id", F.json_array_length("agent_result").alias("_rows")).join(
+        wanted, "question_id", "left").select(
+        "run_id", "question_id", (F.coalesce("_rows", F.lit(0)) == F.coalesce("_wanted", F.lit(0))).alias("_same"))
+    names = [c for c in flags.columns if c not in ("run_id", "question_id")]
+    return flags.join(counts, ["run_id", "question_id"]).select(
+        "run_id", "question_id", *((F.col(c) & F.col("_same")).alias(c) for c in names))
+
+
 def comparisons(t, rel_tol=REL_TOL, abs_tol=ABS_TOL, answerable=ANSWERABLE) -> DataFrame:
     """strict, column_tolerant and approximate for every compared record."""
     records = compared_records(t, answerable)
@@ -63,7 +74,7 @@ def comparisons(t, rel_tol=REL_TOL, abs_tol=ABS_TOL, answerable=ANSWERABLE) -> D
         "strict", F.coalesce(F.col("strict"), F.lit(True))
     )
     tolerant = tolerant_equal(answers, expected, keys, rel_tol, abs_tol)
-    return strict.join(tolerant, ["run_id", "question_id"], "left")
+    return _with_row_counts(strict.join(tolerant, ["run_id", "question_id"], "left"), records, expected)
 
 
 @job
@@ -73,11 +84,11 @@ def compare_strict(t):
     answers, expected = _cells_of(t, records)
     keys = records.select("run_id", "question_id")
     # A record with no cell on either side compares two empty results: equal.
-    return keys.join(
+    return _with_row_counts(keys.join(
         strict_equal(answers, _expected_per_record(records, expected)), ["run_id", "question_id"], "left"
     ).select(
         "run_id", "question_id", F.coalesce(F.col("strict"), F.lit(True)).alias("strict")
-    )
+    ), records, expected)
 
 
 @job
@@ -85,9 +96,9 @@ def compare_column_tolerant(t):
     """Per answered question: same bag of rows under some pairing of columns."""
     records = compared_records(t)
     answers, expected = _cells_of(t, records)
-    return tolerant_equal(answers, expected, records.select("run_id", "question_id")).select(
+    return _with_row_counts(tolerant_equal(answers, expected, records.select("run_id", "question_id")).select(
         "run_id", "question_id", "column_tolerant"
-    )
+    ), records, expected)
 
 
 @job
@@ -95,9 +106,9 @@ def compare_approximate(t, rel_tol=REL_TOL, abs_tol=ABS_TOL):
     """Per answered question: rows and columns pair up with numbers within tolerance."""
     records = compared_records(t)
     answers, expected = _cells_of(t, records)
-    return tolerant_equal(answers, expected, records.select("run_id", "question_id"), rel_tol, abs_tol).select(
-        "run_id", "question_id", "approximate"
-    )
+    return _with_row_counts(
+        tolerant_equal(answers, expected, records.select("run_id", "question_id"), rel_tol, abs_tol).select(
+            "run_id", "question_id", "approximate"), records, expected)
 
 
 def latest_verdicts(t) -> DataFrame:
@@ -116,13 +127,9 @@ def latest_verdicts(t) -> DataFrame:
 def graded(t, rel_tol=REL_TOL, abs_tol=ABS_TOL, answerable=ANSWERABLE) -> DataFrame:
     """Every run times every golden question with its verdict and pass flag."""
     golden = t.golden_questions.select("id", "category", "difficulty").dropDuplicates(["id"])
-    # The question catalogue is a fixed, small table; its ids frame the grid
-    # of runs x questions without a cross join.
-    ids = [r["id"] for r in golden.select("id").limit(MAX_QUESTIONS + 1).collect()]
-    if len(ids) > MAX_QUESTIONS:
-        raise ValueError("golden question catalogue is larger than expected")
-    runs = t.agent_answers.select("run_id").distinct()
-    grid = runs.select("run_id", F.explode(F.array(*[F.lit(i).cast("bigint") for i in ids])).alias("question_id"))
+    # One row holding all question ids, attached to every run.
+    ids = golden.agg(F.collect_set("id")).scalar()
+    grid = t.agent_answers.select("run_id").distinct().select("run_id", F.explode(ids).alias("question_id"))
     records = answer_records(t.agent_answers).select(
         "run_id", "question_id", "error", "declined_or_clarified", F.lit(True).alias("_has_record")
     )

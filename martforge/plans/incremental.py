@@ -1,17 +1,15 @@
 """Incremental refresh of the order fact, one purchase day at a time.
 
-The stored fact is laid out as ``day=<UTC purchase date>/v=<version>``. A
-batch is the orders of one purchase date (rows that arrive out of order still
-land in their own date's batch). Upserting a batch by order_id writes a new
-version of that day's partition: the previous version's rows whose order_id
-is not in the batch, plus the batch. An order's partition is fixed by its
-purchase date, so an order_id can only live in its own day's partition.
-
-A day counts as finished once a version of it exists; Spark only exposes a
-version folder after its write job committed, so a stop in the middle of a
-batch leaves no trace and a restart resumes at the first unfinished day.
-Running a finished batch again writes a version with the same rows. Readers
-take the newest version of every day.
+The stored fact is laid out as ``day=<UTC purchase date>/v=<version>``, and a
+log beside it names each day's current version with a checksum of its rows. A
+refresh compares these checksums with the input and handles every day that
+differs: new days, days with late or changed orders or customers, and both
+days of an order whose purchase date moved. A day's new version replaces the
+old one whole, so each order is stored once.
+
+A version counts only when the log names it, and the log is written after the
+data. A stop in the middle therefore leaves no trace, and a restart resumes at
+the first day that still differs.
 """
 
 from __future__ import annotations
@@ -29,82 +27,71 @@ from martforge.sources.sinks import default_output_dir, version_token
 from martforge.sources.tables import Tables
 
 
-def purchase_dates(orders: DataFrame) -> list[dt.date]:
-    """Distinct UTC purchase dates in order; bounded by the calendar, not by
-    the number of orders."""
-    days = orders.select(F.to_date("order_purchase_timestamp").alias("d")).distinct().orderBy("d")
-    return [r["d"] for r in days.collect() if r["d"] is not None]
+LOG_SCHEMA = "day date, v string, sign string"
 
 
-def _stored(spark: SparkSession, base: str) -> DataFrame | None:
+def _log(spark: SparkSession, base: str) -> DataFrame:
+    """The current version and checksum of each stored day; no rows before the first refresh."""
     try:
-        return spark.read.parquet(base)
-    except AnalysisException:
-        return None
+        log = spark.read.schema(LOG_SCHEMA).parquet(f"{base}_log")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], LOG_SCHEMA)
+    return log.groupBy("day").agg(F.max_by(F.struct("v", "sign"), "v").alias("r")).select("day", "r.*")
 
 
-def finished_dates(spark: SparkSession, base: str) -> set[dt.date]:
-    stored = _stored(spark, base)
-    if stored is None:
-        return set()
-    return {r["day"] for r in stored.select("day").distinct().collect()}
-
+def _signs(fact: DataFrame) -> DataFrame:
+    """Row count and sum of row hashes of each purchase day."""
+    row = F.xxhash64(*FCT_ORDERS_COLUMNS).cast("decimal(20,0)")
+    return fact.groupBy(F.to_date("purchased_at").alias("day")).agg(
+        F.concat_ws(":", F.count("*"), F.sum(row)).alias("sign"))
 
-def current_table(spark: SparkSession, base: str) -> DataFrame:
-    """The stored fact: the newest version of every day's partition."""
-    stored = _stored(spark, base)
-    if stored is None:
-        raise FileNotFoundError(base)
-    newest = stored.groupBy("day").agg(F.max("v").alias("v"))
-    return stored.join(F.broadcast(newest), ["day", "v"], "left_semi").select(*FCT_ORDERS_COLUMNS)
 
+def finished_dates(spark: SparkSession, base: str) -> set[dt.date]:
+    return {r["day"] for r in _log(spark, base).collect()}
 
-def upsert_days(base: str, batch: DataFrame, existing: DataFrame | None) -> None:
-    """Write new versions of the day partitions covered by ``batch``.
 
-    ``existing`` holds the current rows of those days (on a rerun); rows whose
-    order_id the batch brings again are replaced by the batch's rows.
-    """
-    rows = batch
-    if existing is not None:
-        rows = existing.join(batch.select("order_id"), "order_id", "left_anti").unionByName(batch)
-    # Append only adds files; each day gets a fresh version folder and readers
-    # switch to it once the job has committed.
-    rows.withColumn("day", F.to_date("purchased_at")).withColumn("v", F.lit(version_token())).write.partitionBy(
-        "day", "v"
-    ).mode("append").parquet(base)
+def current_table(spark: SparkSession, base: str) -> DataFrame:
+    """The stored fact: the current version of every day."""
+    current = _log(spark, base).select(F.col("day").alias("of_day"), F.col("v").alias("of_v"))
+    stored = spark.read.option("basePath", base).parquet(base)
+    same = (stored["day"].cast("date") == current["of_day"]) & (stored["v"] == current["of_v"])
+    return stored.join(F.broadcast(current), same, "left_semi").select(*FCT_ORDERS_COLUMNS)
 
 
 def refresh_order_fact(
     spark: SparkSession, root: str, base: str, tz: str = LOCAL_TZ, rerun: tuple[dt.date, ...] = (),
     days_per_commit: int = 31, tables: Tables | None = None,
 ) -> DataFrame:
-    """Process every unfinished purchase date in date order (plus any dates in
-    ``rerun``) and return the stored fact.
-
-    Each date is its own batch and its own partition version. Consecutive
-    batches are committed together, up to ``days_per_commit`` per write job,
-    which keeps a backfill over years of history to a few dozen jobs; a daily
-    run has a single batch. A stop loses at most the uncommitted group, and
-    the restart begins again at its first date. ``tables`` supplies the input
-    as DataFrames instead of reading ``root``.
+    """Bring every purchase date that differs from the input up to date, in date
+    order (plus any dates in ``rerun``), and return the stored fact.
+
+    Each date is a batch with a version of its own. Up to ``days_per_commit``
+    consecutive batches share a write job and become current together, which
+    keeps a backfill over years to a few dozen jobs; with 1, each date is
+    committed alone. ``tables`` supplies the input as DataFrames instead of
+    reading ``root``.
     """
     t = tables or Tables(spark, root)
     orders, customers = t.mkt_orders, t.mkt_customers
-    done = finished_dates(spark, base)
-    todo = [d for d in purchase_dates(orders) if d not in done or d in rerun]
-    step = max(1, days_per_commit)
+    now = _signs(fct_orders(orders, customers, tz))
+    was = _log(spark, base).select("day", F.col("sign").alias("old_sign"))
+    differs = ~F.col("sign").eqNullSafe(F.col("old_sign"))
+    # One row a day: bounded by the calendar, not by the number of orders.
+    days = now.join(was, "day", "full").filter(differs | F.col("day").isin(*rerun)).orderBy("day").collect()
+    days = [r for r in days if r["sign"] or r["old_sign"]]
     ts = F.col("order_purchase_timestamp")
-    for i in range(0, len(todo), step):
-        group = todo[i:i + step]
-        start, end = group[0].isoformat(), (group[-1] + dt.timedelta(days=1)).isoformat()
-        in_group = (ts >= ntz(start)) & (ts < ntz(end)) & F.to_date(ts).isin(*group)
-        batch = fct_orders(orders.filter(in_group), customers, tz)
-        existing = None
-        again = [d for d in group if d in done]
-        if again:
-            existing = current_table(spark, base).filter(F.to_date("purchased_at").isin(*again))
-        upsert_days(base, batch, existing)
+    for i in range(0, len(days), max(1, days_per_commit)):
+        group = days[i:i + max(1, days_per_commit)]
+        start, end = group[0]["day"].isoformat(), (group[-1]["day"] + dt.timedelta(days=1)).isoformat()
+        in_group = (ts >= ntz(start)) & (ts < ntz(end)) & F.to_date(ts).isin(*(r["day"] for r in group))
+        version = version_token()
+        fct_orders(orders.filter(in_group), customers, tz).withColumn("day", F.to_date("purchased_at")).withColumn(
+            "v", F.lit(version)).repartition("day").write.partitionBy("day", "v").mode("append").parquet(base)
+        # A day whose orders have all gone keeps a log entry for a version without rows.
+        spark.createDataFrame([(r["day"], version, r["sign"]) for r in group], LOG_SCHEMA).coalesce(1).write.mode(
+            "append").parquet(f"{base}_log")
     return current_table(spark, base)
 
 

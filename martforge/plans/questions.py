@@ -441,7 +441,10 @@ def q36_regional_growth(t, year=2017, tz=LOCAL_TZ):
     frame = regions.select(
         "region", F.explode(F.array(*[F.lit(q) for q in [f"{year - 1}-Q4"] + quarters])).alias("quarter")
     )
-    filled = frame.join(quarterly, ["region", "quarter"], "left").withColumn("gmv", F.coalesce(F.col("gmv"), _zero()))
+    # Orders without a customer have a NULL region, which must meet itself.
+    found = quarterly.toDF("found_region", "found_quarter", "gmv")
+    same = frame["region"].eqNullSafe(found["found_region"]) & (frame["quarter"] == found["found_quarter"])
+    filled = frame.join(found, same, "left").select("region", "quarter", F.coalesce("gmv", _zero()).alias("gmv"))
     w = Window.partitionBy("region").orderBy("quarter")
     with_growth = filled.withColumn("growth", growth(F.col("gmv"), F.lag("gmv", 1).over(w))).filter(
         F.col("quarter").isin(*quarters)

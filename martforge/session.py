@@ -47,7 +47,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     global _LOCAL_FALLBACK
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
-        if not spark.sparkContext.master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
             raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         if _LOCAL_FALLBACK is None:
             _LOCAL_FALLBACK = tempfile.mkdtemp(prefix="martforge-ckpt-")
@@ -63,12 +63,3 @@ _LOCAL_FALLBACK: str | None = None
 def warehouse_dir(spark: SparkSession) -> str:
     """Folder under which managed tables of the session are stored."""
     return spark.conf.get("spark.sql.warehouse.dir")
-
-
-def state_dir(spark: SparkSession, name: str) -> str:
-    """A durable folder for a job's own bookkeeping (stream checkpoints,
-    finished-batch logs), placed in the shared checkpoint folder."""
-    base = checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "martforge", name)

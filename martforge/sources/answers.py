@@ -13,7 +13,7 @@ import sys
 import json
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark import cloudpickle
 from pyspark.sql import types as T
@@ -74,6 +74,10 @@ def _text(value):
     return json.dumps(_plain(value), separators=(",", ":"), ensure_ascii=False)
 
 
+def _no_constant(name):
+    raise ValueError(f"{name} is not JSON")
+
+
 def parse_result(text):
     """Cells (row_pos, col_pos, col_name, value) of one result array, or []
     when the text is NULL, not valid JSON or not an array of objects."""
@@ -81,7 +85,7 @@ def parse_result(text):
         return []
     try:
         data = json.loads(
-            text, object_pairs_hook=_Object, parse_float=_Number, parse_int=_Number, parse_constant=_Number,
+            text, object_pairs_hook=_Object, parse_float=_Number, parse_int=_Number, parse_constant=_no_constant,
         )
     except (ValueError, RecursionError):
         return []
@@ -116,18 +120,15 @@ def _explode_results(batches):
 
 
 def answer_records(answers: DataFrame) -> DataFrame:
-    """One record per (run_id, question_id): exact repeats count once, the
-    question id is trimmed text read as bigint, and if two different records
-    remain for a key the latest one (by timestamp, then content) is kept."""
-    distinct = answers.dropDuplicates().withColumn(
-        "question_id", F.trim(F.col("question_id")).try_cast("bigint")
-    )
-    fields = [c for c in distinct.columns if c not in ("run_id", "question_id")]
-    order = F.struct(F.col("timestamp"), F.col("tokens"), F.col("duration_ms"), F.col("agent_result"))
-    picked = distinct.groupBy("run_id", "question_id").agg(
-        F.max_by(F.struct(*fields), order).alias("_r")
-    )
-    return picked.select("run_id", "question_id", "_r.*")
+    """One record per (run_id, question_id), the question id being trimmed text
+    read as bigint. Records whose id is no whole number are left out. Of several
+    records the latest counts; at equal times that with the smallest stored id."""
+    whole = F.trim(F.col("question_id")).try_cast("bigint")
+    latest = Window.partitionBy("run_id", "_id").orderBy(F.col("timestamp").desc_nulls_last(), "question_id")
+    picked = answers.withColumn("_id", whole).filter("_id is not null").withColumn(
+        "_nth", F.row_number().over(latest)).filter("_nth = 1")
+    fields = [c for c in answers.columns if c not in ("run_id", "question_id")]
+    return picked.select("run_id", F.col("_id").alias("question_id"), *fields)
 
 
 def flatten_results(records: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Structured Streaming jobs over tables that keep receiving files.
 
 Both jobs read a table folder as a file stream, keep their running state in
-Spark's state store under a durable checkpoint, and publish results with
+Spark's state store under a checkpoint beside their output, and publish results with
 ``foreachBatch``. A restart resumes from the checkpoint: files already
 processed are not read again, and a replayed micro-batch writes content
 identical to its first attempt, so nothing is lost or counted twice.
@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.rules import COMPLETED_STATUSES, LOCAL_TZ, is_completed, to_local
-from martforge.session import state_dir
 from martforge.sources.schemas import RAW_SCHEMAS
-from martforge.sources.sinks import default_output_dir, input_tag, version_token
+from martforge.sources.sinks import default_output_dir, publish_table, version_token
 from martforge.sources.tables import read_table, table_path
 
 
@@ -38,7 +37,9 @@ def read_latest_version(spark: SparkSession, base: str, schema: str) -> DataFram
     an empty table of ``schema`` when nothing has been written yet."""
     try:
         versions = spark.read.parquet(base).select("v").distinct().agg(F.max("v").alias("v")).first()["v"]
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     return spark.read.parquet(f"{base}/v={versions}")
 
@@ -74,10 +75,10 @@ def stream_daily_gmv(spark: SparkSession, root: str, out_dir: str | None = None,
 
     def publish(batch: DataFrame, batch_id: int):
         # Complete mode hands over the whole (day-sized) table each batch.
-        batch.write.mode("errorifexists").parquet(f"{base}/v={batch_id:012d}-{version_token()}")
+        batch.write.mode("errorifexists").parquet(f"{base}/v={version_token()}")
 
     _run(daily.writeStream.outputMode("complete").foreachBatch(publish),
-         state_dir(spark, f"daily_gmv/{input_tag(root)}"))
+         f"{base}_progress")
     return read_latest_version(spark, base, DAILY_GMV_SCHEMA)
 
 
@@ -104,10 +105,12 @@ def current_reviews(spark: SparkSession, changes: str) -> DataFrame:
     """The review table as of the last batch: per key, the row of its latest change."""
     try:
         log = spark.read.parquet(changes)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], KEPT_REVIEW_SCHEMA)
     row = F.struct("review_score", "review_creation_date", "review_answer_timestamp")
-    latest = log.groupBy(*REVIEW_KEY).agg(F.max_by(row, F.col("batch_id")).alias("r"))
+    latest = log.groupBy(*REVIEW_KEY).agg(F.max_by(row, F.col("written")).alias("r"))
     return latest.select(*REVIEW_KEY, "r.*")
 
 
@@ -116,18 +119,16 @@ def stream_review_dedupe(spark: SparkSession, root: str, out_dir: str | None = N
     """Deduplicate reviews arriving as a stream to one per (review, order).
 
     Each micro-batch appends the keys whose kept row changed to a change log
-    (one folder per batch, so a batch writes only its own rows); the table is
-    the latest change per key. This is an upsert by (review_id, order_id) that
-    costs O(batch) to write at any table size.
+    (one folder per batch, so a batch writes only its own rows). At the end of a
+    run the latest change of each key is published as table kept_reviews, which
+    has one row for each (review_id, order_id).
     """
     changes = f"{out_dir or default_output_dir(spark, 'streams', root)}/review_changes"
     kept = kept_reviews_stream(stream_source(spark, root, "mkt_reviews", files_per_batch))
 
     def upsert(batch: DataFrame, batch_id: int):
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(
-            f"{changes}/batch={batch_id:012d}-{version_token()}"
-        )
+        batch.write.mode("errorifexists").parquet(f"{changes}/written={version_token()}")
 
     _run(kept.writeStream.outputMode("update").foreachBatch(upsert),
-         state_dir(spark, f"review_dedupe/{input_tag(root)}"))
-    return current_reviews(spark, changes)
+         f"{changes}_progress")
+    return publish_table(current_reviews(spark, changes), "kept_reviews", changes.rpartition("/")[0])

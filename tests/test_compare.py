@@ -101,3 +101,33 @@ def test_pairing_search_brute_force():
     y = (2, 2, [[(7.0000001, "n:7.0000001"), (2.0, "n:2")], [(5.0, "n:5"), (1.0, "n:1")]])
     assert approximate_match(x, y)
     assert not approximate_match(x, (2, 2, [[(7.1, "n:7.1"), (2.0, "n:2")], [(5.0, "n:5"), (1.0, "n:1")]]))
+
+
+def grid(rows):
+    """Rows as the comparison functions take them: counts, then (number, text) cells."""
+    cells = [[(float(v), f"n:{v}") if isinstance(v, (int, float)) else (None, v) for v in row] for row in rows]
+    return len(rows), len(rows[0]), cells
+
+
+def test_many_equal_rows_match_without_deep_recursion():
+    rows = grid([(1, "a")] * 5000)
+    assert approximate_match(rows, rows) and column_tolerant_match(rows, rows)
+    assert not approximate_match(rows, grid([(1, "a")] * 4999 + [(2, "a")]))
+
+
+def test_look_alike_columns_are_told_apart_quickly():
+    width = 12
+    rows = [tuple((i + j) % width for j in range(width)) for i in range(width)]
+    turned = [tuple(reversed(row)) for row in rows]
+    broken = [(rows[0][1], rows[0][0], *rows[0][2:]), *rows[1:]]
+    assert column_tolerant_match(grid(rows), grid(turned)) and approximate_match(grid(rows), grid(turned))
+    assert not column_tolerant_match(grid(rows), grid(broken))
+
+
+def test_close_numbers_are_placed_anew_where_that_makes_room():
+    assert approximate_match(grid([(1.0, 5.0), (1.05, 4.0)]), grid([(1.04, 4.1), (1.1, 4.9)]), rel_tol=0.1)
+    assert not approximate_match(grid([(1.0,), (1.0,)]), grid([(1.0,), (3.0,)]), rel_tol=0.1)
+
+
+def test_not_a_number_is_not_json():
+    assert parse_result('[{"a": NaN}]') == [] and parse_result('[{"a": 1}]') == [(0, 0, "a", "1")]

@@ -102,3 +102,22 @@ def test_stream_restart_after_new_files_counts_each_line_once(spark, scratch_dir
     batch = lines_with_orders(t).groupBy(F.to_date("local_at").alias("day")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("price").alias("gmv"))
     assert same(second, batch)
+
+
+def test_late_changed_and_moved_orders_reach_the_stored_fact(spark, scratch_dir):
+    root, base = data_path("sf0.001"), f"{scratch_dir}/corrected/fct_orders"
+    orders, customers = (spark.read.parquet(f"{root}/{n}.parquet") for n in ("mkt_orders", "mkt_customers"))
+    orders = orders.filter("order_purchase_timestamp < '2016-12-01'")
+    late = orders.orderBy("order_purchase_timestamp", "order_id").first()["order_id"]
+    at = F.col("order_purchase_timestamp")
+    steps = [
+        (orders.filter(F.col("order_id") != late), customers),
+        (orders, customers),
+        (orders.withColumn("order_status", F.lit("canceled")), customers),
+        (orders.withColumn("order_purchase_timestamp", F.when(F.col("order_id") == late, at + F.expr(
+            "interval 9 days")).otherwise(at)), customers),
+        (orders, customers.withColumn("customer_state", F.lit("BA"))),
+    ]
+    for changed, people in steps:
+        tables = Tables(spark, root, {"mkt_orders": changed, "mkt_customers": people})
+        assert same(refresh_order_fact(spark, root, base, tables=tables), fct_orders(changed, people))
