@@ -48,11 +48,11 @@ def keep_documents(docs: DataFrame, kept: DataFrame, id_col: str = "doc_id") ->
 
     Ids name documents. Should several rows share one, any one of them stays.
     """
-    rows = free_name(docs, "rows_of_id")
-    ids = kept.toDF(id_col)
-    counted = docs.select(id_col).groupBy(id_col).agg(F.count("*").alias(rows)).join(ids, id_col, "left_semi")
-    joined = docs.join(counted, docs[id_col].eqNullSafe(counted[id_col])).drop(counted[id_col])
-    return joined.select(*docs.columns)
+    counted = store(docs.select(docs[id_col].alias("kept_id")).groupBy("kept_id").agg(F.count("*").alias("n_rows")).join(
+        kept.toDF("id"), F.col("kept_id").eqNullSafe(F.col("id")), "left_semi"), "kept")
+    rows = lambda which: docs.join(which, docs[id_col].eqNullSafe(which["kept_id"]), "left_semi")
+    single, repeated = rows(counted.filter("n_rows = 1")), counted.filter("n_rows > 1")
+    return single if repeated.isEmpty() else single.unionByName(rows(repeated).dropDuplicates([id_col]))
 
 
 def unsigned_hex(value: Column) -> Column:
