@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from martforge.llm.common import ids_and_texts, read_documents
 
 LENGTH = 50
-ANCHOR = 26
+ANCHOR = 20
 #: Bytes of text ranked at a time, and those whose anchors meet in one group.
 CHUNK, GROUP = 1 << 18, 1 << 24
 LETTERS = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
