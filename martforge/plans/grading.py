@@ -7,7 +7,7 @@ is no driver loop over runs or questions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.operators.compare import ABS_TOL, REL_TOL, normalized_cells, strict_equal, tolerant_equal
@@ -202,3 +202,38 @@ def evaluate_agent_runs(t, out_dir=None):
         "run_id", "model", "questions", "passed", "needs_review", "failed",
         (F.col("passed") / F.col("questions")).alias("pass_rate"),
     )
+
+
+@job
+def prepare_judge_requests(t, out_dir=None):
+    """Answers that no comparison or outside verdict has settled, each with its
+    question and expected cells; written as table judge_requests."""
+    open_ = graded(t).filter(F.col("verdict") == "needs_review").select("run_id", "question_id")
+    records = answer_records(t.agent_answers).select("run_id", "question_id", "agent_result", "agent_response")
+    questions = t.golden_questions.dropDuplicates(["id"]).select(F.col("id").alias("question_id"), "question")
+    expected = t.reference_cells.dropDuplicates().groupBy("question_id").agg(
+        F.sort_array(F.collect_list(F.struct("row_pos", "col_pos", "col_name", "value"))).alias("expected_cells"))
+    none = F.array().cast("array<struct<row_pos:int,col_pos:int,col_name:string,value:string>>")
+    requests = open_.join(records, ["run_id", "question_id"]).join(questions, "question_id").join(
+        expected, "question_id", "left")
+    return publish_table(requests.select(
+        "run_id", "question_id", "question", F.coalesce("expected_cells", none).alias("expected_cells"),
+        "agent_result", "agent_response"), "judge_requests", _out(t, out_dir))
+
+
+@job
+def detect_agent_regressions(t, out_dir=None):
+    """Questions that a model's run newly fails or newly passes, compared with the
+    model's run before it; written as table agent_regressions."""
+    out = _out(t, out_dir)
+    grades = publish_table(graded(t), "answer_grades", out)
+    runs = t.agent_answers.groupBy("run_id").agg(F.min("model").alias("model"), F.min("timestamp").alias("started_at"))
+    before = F.lag("run_id").over(Window.partitionBy("model").orderBy("started_at", "run_id"))
+    pairs = runs.withColumn("previous_run_id", before).filter(F.col("previous_run_id").isNotNull())
+    previous = grades.select(F.col("run_id").alias("previous_run_id"), "question_id",
+                             F.col("verdict").alias("previous_verdict"), F.col("passed").alias("_passed_before"))
+    both = grades.join(pairs, "run_id").join(previous, ["previous_run_id", "question_id"])
+    changes = both.filter(F.col("passed") != F.col("_passed_before")).select(
+        "run_id", "question_id", "model", "previous_run_id",
+        F.when(F.col("passed"), "fixed").otherwise("regressed").alias("change"), "previous_verdict", "verdict")
+    return publish_table(changes, "agent_regressions", out)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions.rules import LOCAL_TZ
 from martforge.operators import marts as m
+from martforge.operators.profile import column_profiles
 from martforge.operators.quality import quality_report
 from martforge.plans.common import job
 from martforge.sources.schemas import RAW_TABLES
@@ -73,7 +74,26 @@ COLUMN_DOCS = {
     "last_purchased_at": "Latest purchase of the person, UTC.",
     "completed_order_count": "Distinct completed orders of the person.",
     "is_repeat_buyer": "Two or more completed orders.",
+    "product_photos_qty": "Photos in the product's listing.",
+    "product_name_length": "Characters in the product's name.",
+    "product_description_length": "Characters in the product's description.",
+    "product_weight_g": "Weight of the product in grams.",
+    "product_length_cm": "Length of the product in centimetres.",
+    "product_height_cm": "Height of the product in centimetres.",
+    "product_width_cm": "Width of the product in centimetres.",
     "date_day": "Calendar day.",
+    "year": "Calendar year.",
+    "quarter": "Quarter of the year, 1 to 4.",
+    "month": "Month of the year, 1 to 12.",
+    "iso_week": "ISO week of the year.",
+    "day_of_month": "Day of the month.",
+    "day_of_week": "Weekday, 0 for Sunday.",
+    "week_start_date": "Monday of the day's week.",
+    "month_start_date": "First day of the month.",
+    "quarter_start_date": "First day of the quarter.",
+    "year_start_date": "First day of the year.",
+    "year_quarter": "Year and quarter as a label.",
+    "year_month": "Year and month as a label.",
 }
 
 MART_NAMES = (
@@ -220,3 +240,23 @@ def build_marts(t, out_dir=None, tz=LOCAL_TZ, max_workers=4):
     )
     publish_table(quality_report(written, MART_CHECKS), "mart_test_report", out)
     return _row_counts({name: written[name] for name in MART_NAMES})
+
+
+# Columns with few values, which the agent context lists.
+LISTED_COLUMNS = ("product_department", "customer_region", "seller_region", "order_status", "review_score", "payment_type")
+
+
+@job
+def publish_agent_context(t, out_dir=None, tz=LOCAL_TZ):
+    """What each mart column means, how far it is filled and, for columns with few
+    values, which occur; written as table agent_context."""
+
+    def present(field):
+        if field.name in LISTED_COLUMNS:
+            return F.sort_array(F.collect_set(F.col(field.name).cast("string")))
+        return F.max(F.lit(None).cast("array<string>"))
+
+    described = {"description": lambda field: F.max(F.lit(COLUMN_DOCS[field.name])), "present_values": present}
+    context = column_profiles(mart_frames(t, tz), described).select(
+        "table_name", "column_name", "position", "description", "row_count", "filled", "present_values")
+    return publish_table(context, "agent_context", _out(t, out_dir))

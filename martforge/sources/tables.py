@@ -48,7 +48,8 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
 
 
 def read_raw_csv(
-    spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False, line_sep: str | None = None
+    spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False, line_sep: str | None = None,
+    check_header: bool = False,
 ) -> DataFrame:
     """Read a raw CSV export with a declared schema.
 
@@ -56,11 +57,13 @@ def read_raw_csv(
     spanning lines when ``multi_line`` is set (which makes each file one split,
     so it is only used for tables with free text such as reviews). Give
     ``line_sep='\\r\\n'`` for CRLF exports to keep CR/LF inside quoted text
-    exactly as written.
+    exactly as written. With ``check_header`` a header that lacks a declared
+    column, or has them in another order, fails the job.
     """
     reader = (
         spark.read.schema(schema)
         .option("header", True)
+        .option("enforceSchema", not check_header)
         .option("escape", '"')
         .option("mode", "FAILFAST")
         .option("multiLine", multi_line)
