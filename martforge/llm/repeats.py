@@ -27,6 +27,8 @@ LENGTH = 50
 ANCHOR = 20
 #: Bytes of text ranked at a time, and those whose anchors meet in one group.
 CHUNK, GROUP = 1 << 18, 1 << 24
+#: Strings compared at full length are dealt to so many times more groups.
+STRING_GROUPS = 4
 LETTERS = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -73,34 +75,54 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield rows.sort_values("doc_id", ignore_index=True)
 
 
+def _sent(anchor: np.ndarray, doc: np.ndarray, groups: int) -> pd.DataFrame:
+    """Anchors of one batch (``doc`` ascending), packed into a row for each group that they go to.
+
+    One document asks for each anchor of the batch. The batch's other documents
+    with it are known to share it; they need no answer and go anywhere, so that
+    a very common passage fills no group.
+    """
+    order = np.argsort(anchor, kind="stable")
+    ranks, docs = anchor[order], doc[order]
+    differs = lambda values: np.append(True, values[1:] != values[:-1])[:len(values)]
+    single = differs(ranks) | differs(docs)
+    order, ranks = order[single], ranks[single]
+    asks = differs(ranks)
+    shared = np.zeros(len(anchor), bool)
+    shared[order[~(asks & np.append(asks[1:], True)[:len(asks)])]] = True
+    packed = []
+    for known, places in ((False, np.sort(order[asks])), (True, np.sort(order[~asks]))):
+        group = (doc[places].view(np.uint64) if known else anchor[places]) % np.uint64(groups)
+        by_group = np.argsort(group, kind="stable")
+        group, places = group[by_group], places[by_group]
+        edges = np.flatnonzero(differs(group))
+        for to, a, b in zip(group[edges].tolist(), edges, np.append(edges[1:], len(group))):
+            part = places[a:b]
+            # Ascending ids compress well as steps.
+            packed.append((to, known, anchor[part].tobytes(), np.diff(doc[part], prepend=0).tobytes(), shared[part].tobytes()))
+    return pd.DataFrame(packed, columns=["group", "known", "anchors", "docs", "shared"])
+
+
 def _shared_anchors(texts: DataFrame, groups: int, length: int) -> DataFrame:
     """doc_id and anchor, for anchors that several documents have."""
 
     def ranked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in _chunks(batches):
-            owner, _, _, anchor = _segments(rows["text"].tolist(), length)
-            pairs = pd.DataFrame({"anchor": anchor, "doc": rows["doc_id"].to_numpy()[owner]}).drop_duplicates()
-            shared = pairs["anchor"].duplicated(keep=False)
-            again = pairs["anchor"].duplicated()
-            # What is known to be shared here needs no answer; one row of each anchor tells the others.
-            sent = pairs.assign(shared=shared, group=np.where(again, -1, (pairs["anchor"] % np.uint64(groups)).astype("int64")))
-            for group, part in sent.groupby("group"):
-                yield pd.DataFrame({
-                    "group": [group if group >= 0 else int(part["doc"].iloc[0]) % groups], "known": [group < 0],
-                    "anchors": [part["anchor"].to_numpy().tobytes()], "docs": [np.diff(part["doc"], prepend=0).tobytes()],
-                    "shared": [part["shared"].to_numpy().tobytes()]})
+        for batch in batches:
+            found = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
+            for rows in _chunks([batch.sort_values("doc_id", ignore_index=True)]):
+                owner, _, _, anchor = _segments(rows["text"].tolist(), length)
+                found.append((anchor, rows["doc_id"].to_numpy()[owner]))
+            yield _sent(*map(np.concatenate, zip(*found)), groups)
 
     def settled(rows: pd.DataFrame) -> pd.DataFrame:
-        def unpacked(part: pd.DataFrame) -> pd.DataFrame:
-            steps = [np.cumsum(np.frombuffer(d, np.int64)) for d in part["docs"]]  # sorted ids compress well as steps
-            return pd.DataFrame({"anchors": np.frombuffer(b"".join(part["anchors"]), np.int64),
-                                 "docs": np.concatenate([np.empty(0, np.int64), *steps]),
-                                 "shared": np.frombuffer(b"".join(part["shared"]), bool)})
-
-        asked = unpacked(rows[~rows["known"]]).sort_values("anchors", ignore_index=True)
-        met = asked["anchors"].duplicated(keep=False) | asked["shared"]
-        answers = pd.concat([asked[met], unpacked(rows[rows["known"]])])
-        return pd.DataFrame({"doc_id": answers["docs"], "anchor": answers["anchors"]})
+        anchors = np.frombuffer(b"".join(rows["anchors"]), np.int64)
+        docs = np.concatenate([np.cumsum(np.frombuffer(d, np.int64)) for d in rows["docs"]])
+        met = np.frombuffer(b"".join(rows["shared"]), bool).copy()
+        asked = np.flatnonzero(np.repeat(~rows["known"].to_numpy(bool), rows["shared"].map(len)))
+        asked = asked[np.argsort(anchors[asked])]
+        same = anchors[asked[1:]] == anchors[asked[:-1]]
+        met[asked[1:][same]] = met[asked[:-1][same]] = True
+        return pd.DataFrame({"doc_id": docs[met], "anchor": anchors[met]})
 
     packed = texts.mapInPandas(ranked, "group long, known boolean, anchors binary, docs binary, shared binary")
     return packed.groupBy("group").applyInPandas(settled, "doc_id long, anchor long")
@@ -123,6 +145,8 @@ def repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     anchors = _shared_anchors(texts.filter("doc_id is not null"), groups, length).groupBy(F.col("doc_id").alias("id")).agg(
         F.collect_list("anchor").alias("anchors"))
 
+    parts = groups * STRING_GROUPS
+
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in _chunks(batch[batch["anchors"].notna()] for batch in batches):
             texts, ids = rows["text"].tolist(), rows["doc_id"].tolist()
@@ -134,7 +158,7 @@ def repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             for o, a, b, rank in zip(*(x[wanted].tolist() for x in (owner, first - begins[owner], stop - begins[owner], anchor))):
                 string = texts[o][a:b + length - 1]
                 known = seen.setdefault(string, ids[o]) < ids[o]
-                found.append((a % groups if known else rank % groups, ids[o], a, b, None if known else string))
+                found.append((a % parts if known else rank % parts, ids[o], a, b, None if known else string))
             yield pd.DataFrame(found, columns=["group", "doc_id", "first", "stop", "string"])
 
     def matched(rows: pd.DataFrame) -> pd.DataFrame:
@@ -144,8 +168,14 @@ def repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         joined = np.frombuffer(b"".join(strings), np.uint8)
         owner, inside = _owners(np.array([len(s) for s in strings], np.int64), length)
         at = np.flatnonzero(inside)
-        places = pd.DataFrame({"rank": _double(LETTERS[joined], length, _pair)[at], "doc_id": asked["doc_id"].to_numpy()[owner[at]]})
-        late = (places["doc_id"] > places.groupby("rank")["doc_id"].transform("min")).to_numpy()
+        if not len(at):
+            return rows.loc[known, ["doc_id", "first", "stop"]]
+        ranks, docs = _double(LETTERS[joined], length, _pair)[at], asked["doc_id"].to_numpy()[owner[at]]
+        order = np.argsort(ranks)
+        ranks, docs = ranks[order], docs[order]
+        new = np.flatnonzero(np.append(True, ranks[1:] != ranks[:-1]))
+        late = np.zeros(len(at), bool)
+        late[order] = docs > np.repeat(np.minimum.reduceat(docs, new), np.diff(new, append=len(at)))
         begins = np.cumsum([0, *map(len, strings)])
         hit, owner = at[late], owner[at[late]]
         edge = np.flatnonzero(np.append(True, (np.diff(hit) != 1) | (np.diff(owner) != 0))) if len(hit) else hit
