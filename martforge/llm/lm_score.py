@@ -2,8 +2,9 @@
 
 Stupid backoff: a word is as likely as its share among the words that followed
 the same context; if the corpus has no such run, the context is shortened at a
-fixed price. Count tables and the texts' own n-grams are partitioned by hash
-and joined, and logarithms are summed by document.
+fixed price. Each different pair of words is scored once, from count tables
+partitioned by hash; the texts' own pairs are joined to these scores, and
+logarithms are summed by document.
 """
 
 from __future__ import annotations
@@ -16,20 +17,34 @@ from martforge.llm.common import SPACE, ids_and_texts, read_documents, store
 BACKOFF = 0.4
 #: Runs seen less often are left out of the tables, so that a text does not vouch for itself.
 LEAST_COUNT = 2
+#: Stands for the missing word before a text's first one.
+START = 0
 
 
-def bigrams(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id, context, word and n: how often each word follows each other one in a text, as hashes.
+def word_pairs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """doc_id, context and word: each word of each text after the word before it, as hashes.
 
-    Letters count as lower case. A text's first word has no context.
+    Letters count as lower case. A text's first word has the context START.
     """
     words = F.array_remove(F.split(F.lower("text"), SPACE + "+", -1), "")
     hashes = ids_and_texts(docs, id_col, text_col).select(
         "doc_id", F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
-    contexts = F.concat(F.array(F.lit(None).cast("long")), F.col("words"))
+    contexts = F.concat(F.array(F.lit(START)), F.col("words"))
     pairs = F.arrays_zip(F.slice(contexts, F.lit(1), F.size("words")).alias("context"), F.col("words").alias("word"))
-    return hashes.select("doc_id", F.inline(pairs).alias("context", "word")).groupBy(
-        "doc_id", "context", "word").agg(F.count("*").alias("n"))
+    return hashes.select("doc_id", F.inline(pairs).alias("context", "word"))
+
+
+def pair_scores(pairs: DataFrame) -> DataFrame:
+    """context, word and log_likely for each different pair in ``pairs``, counted over all of them."""
+    counted = store(pairs.groupBy("context", "word").agg(F.count("*").alias("pair_seen")), "word-pairs")
+    total = counted.agg(F.sum("pair_seen")).first()[0] or 1
+    word = counted.groupBy("word").agg(F.sum("pair_seen").alias("word_seen")).filter(F.col("word_seen") >= LEAST_COUNT)
+    context = word.toDF("context", "context_seen")
+    alone = F.coalesce("word_seen", F.lit(1)) / total
+    likely = F.when(F.col("context") == START, alone).when(
+        F.col("pair_seen") >= LEAST_COUNT, F.col("pair_seen") / F.col("context_seen")).otherwise(BACKOFF * alone)
+    return counted.join(word, "word", "left").join(context, "context", "left").select(
+        "context", "word", F.log(likely).alias("log_likely"))
 
 
 def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -38,18 +53,9 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     Rows that share an id are scored as one text. A text without words, NULL
     included, has n_words 0, log_score 0 and no perplexity.
     """
-    own = store(bigrams(docs, id_col, text_col), "bigrams")
-    total = own.agg(F.sum("n")).first()[0] or 1
-    seen = lambda *key: own.groupBy(*key).agg(F.sum("n").alias("seen")).filter(F.col("seen") >= LEAST_COUNT)
-    word = seen("word").withColumnRenamed("seen", "word_seen")
-    context = word.toDF("context", "context_seen")
-    pair = seen("context", "word").withColumnRenamed("seen", "pair_seen")
-    joined = own.join(pair, ["context", "word"], "left").join(word, "word", "left").join(context, "context", "left")
-    alone = F.coalesce("word_seen", F.lit(1)) / total
-    likely = F.when(F.col("pair_seen").isNotNull(), F.col("pair_seen") / F.col("context_seen")).when(
-        F.col("context").isNull(), alone).otherwise(BACKOFF * alone)
-    scores = joined.groupBy(F.col("doc_id").alias("id")).agg(
-        F.sum("n").alias("n_words"), F.sum(F.col("n") * F.log(likely)).alias("log_score"))
+    pairs = word_pairs(docs, id_col, text_col)
+    scores = pairs.join(pair_scores(pairs), ["context", "word"]).groupBy(F.col("doc_id").alias("id")).agg(
+        F.count("*").alias("n_words"), F.sum("log_likely").alias("log_score"))
     ids = docs.select(docs[id_col].alias("doc_id")).filter("doc_id is not null").distinct()
     return ids.join(scores, F.col("doc_id") == F.col("id"), "left").select(
         "doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), F.coalesce("log_score", F.lit(0.0)).alias("log_score"),
