@@ -1,65 +1,103 @@
-"""Scoring texts by an n-gram language model of the whole corpus, as joins.
+"""Scoring texts by an n-gram language model of the whole corpus.
 
 Stupid backoff: a word is as likely as its share among the words that followed
 the same context; if the corpus has no such run, the context is shortened at a
-fixed price. Each different pair of words is scored once, from count tables
-partitioned by hash; the texts' own pairs are joined to these scores, and
+fixed price. Texts are dealt into chunks. Each chunk sends its different runs of
+words, as hashes, to a count table that is partitioned by hash, and gets back how
+often the corpus has each. These counts are joined to the chunk's own runs, and
 logarithms are summed by document.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
+from pandas.util import hash_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm.common import SPACE, ids_and_texts, read_documents, store
+from martforge.llm.common import ids_and_texts, read_documents
 
+#: Longest run of words that is counted.
+ORDER = 2
 BACKOFF = 0.4
-#: Runs seen less often are left out of the tables, so that a text does not vouch for itself.
+#: Runs of several words seen less often do not count, so that a text does not vouch for itself.
 LEAST_COUNT = 2
-#: Stands for the missing word before a text's first one.
-START = 0
+#: Bytes of text in a chunk, and those whose runs share one partition of the count table.
+CHUNK = 1 << 22
 
 
-def word_pairs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id, context and word: each word of each text after the word before it, as hashes.
+def _runs(texts: pd.Series, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words in each text; for 0 to ``order`` words, the hash of the run that ends at each word; whether it lies in one text.
 
-    Letters count as lower case. A text's first word has the context START.
+    The run of no words has the hash 0. It is seen once for each word.
     """
-    words = F.array_remove(F.split(F.lower("text"), SPACE + "+", -1), "")
-    hashes = ids_and_texts(docs, id_col, text_col).select(
-        "doc_id", F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
-    contexts = F.concat(F.array(F.lit(START)), F.col("words"))
-    pairs = F.arrays_zip(F.slice(contexts, F.lit(1), F.size("words")).alias("context"), F.col("words").alias("word"))
-    return hashes.select("doc_id", F.inline(pairs).alias("context", "word"))
-
-
-def pair_scores(pairs: DataFrame) -> DataFrame:
-    """context, word and log_likely for each different pair in ``pairs``, counted over all of them."""
-    counted = store(pairs.groupBy("context", "word").agg(F.count("*").alias("pair_seen")), "word-pairs")
-    total = counted.agg(F.sum("pair_seen")).first()[0] or 1
-    word = counted.groupBy("word").agg(F.sum("pair_seen").alias("word_seen")).filter(F.col("word_seen") >= LEAST_COUNT)
-    context = word.toDF("context", "context_seen")
-    alone = F.coalesce("word_seen", F.lit(1)) / total
-    likely = F.when(F.col("context") == START, alone).when(
-        F.col("pair_seen") >= LEAST_COUNT, F.col("pair_seen") / F.col("context_seen")).otherwise(BACKOFF * alone)
-    return counted.join(word, "word", "left").join(context, "context", "left").select(
-        "context", "word", F.log(likely).alias("log_likely"))
-
-
-def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """For each row with an id: doc_id, n_words, log_score (summed over words) and perplexity.
-
-    Rows that share an id are scored as one text. A text without words, NULL
-    included, has n_words 0, log_score 0 and no perplexity.
+    words = [text.split() for text in texts]
+    sizes = np.array([len(w) for w in words], np.int64)
+    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    hashes = hash_array(np.array([w for ws in words for w in ws], object), categorize=False)
+    runs = np.zeros((order + 1, len(hashes)), np.uint64)
+    for n in range(1, order + 1):
+        before = np.roll(runs[n - 1], 1)
+        runs[n] = (before ^ (before >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + hashes
+    return sizes, runs, place >= np.arange(order + 1)[:, None] - 1
+
+
+def _likelihoods(seen: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """Of each word, from how often the corpus has the runs that end with it."""
+    context = np.maximum(np.roll(seen, 1, axis=1), 1)
+    likely = seen[1] / context[0]
+    for n in range(2, len(seen)):
+        longer = np.where(seen[n] >= LEAST_COUNT, seen[n] / context[n - 1], BACKOFF * likely)
+        likely = np.where(whole[n], longer, likely)
+    return likely
+
+
+def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER) -> DataFrame:
+    """For each id: doc_id, n_words, log_score (summed over words) and perplexity.
+
+    Letters count as lower case. Rows that share an id are scored together, rows
+    without one are left out. A text without words, NULL included, has n_words 0,
+    log_score 0 and no perplexity.
     """
-    pairs = word_pairs(docs, id_col, text_col)
-    scores = pairs.join(pair_scores(pairs), ["context", "word"]).groupBy(F.col("doc_id").alias("id")).agg(
-        F.count("*").alias("n_words"), F.sum("log_likely").alias("log_score"))
-    ids = docs.select(docs[id_col].alias("doc_id")).filter("doc_id is not null").distinct()
-    return ids.join(scores, F.col("doc_id") == F.col("id"), "left").select(
-        "doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), F.coalesce("log_score", F.lit(0.0)).alias("log_score"),
-        F.exp(-F.col("log_score") / F.col("n_words")).alias("perplexity"))
+    texts = ids_and_texts(docs, id_col, text_col).filter("doc_id is not null")
+    parts = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // CHUNK
+    texts = texts.select("doc_id", F.lower("text").cast("binary").alias("text"),
+                         F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).alias("chunk"))
+    #: Each partition of the count table holds one range of hashes.
+    bounds = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
+
+    def asked(rows: pd.DataFrame) -> pd.DataFrame:
+        _, runs, whole = _runs(rows["text"], order)
+        runs, seen = np.unique(runs[whole], return_counts=True)
+        cuts = np.searchsorted(runs, bounds)
+        sent = [(part, r.tobytes(), s.tobytes()) for part, (r, s) in enumerate(zip(np.split(runs, cuts), np.split(seen, cuts)))
+                if len(r)]
+        return pd.DataFrame(sent, columns=["part", "runs", "seen"]).assign(chunk=rows["chunk"].iloc[0])
+
+    def counted(rows: pd.DataFrame) -> pd.DataFrame:
+        _, run = np.unique(np.frombuffer(b"".join(rows["runs"]), np.uint64), return_inverse=True)
+        total = np.bincount(run, np.frombuffer(b"".join(rows["seen"]), np.int64)).astype(np.int64)[run]
+        ends = np.cumsum(rows["seen"].map(len) // 8)
+        return rows[["chunk", "part"]].assign(seen=[s.tobytes() for s in np.split(total, ends[:-1])])
+
+    def scored(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        sizes, runs, whole = _runs(rows["text"], order)
+        _, run = np.unique(runs[whole], return_inverse=True)
+        seen = np.zeros(runs.shape, np.int64)
+        # Parts and the runs in them ascend, so the counts are in the order of the chunk's different runs.
+        seen[whole] = np.frombuffer(b"".join(answers.sort_values("part")["seen"]), np.int64)[run]
+        logs = np.log(_likelihoods(seen, whole))
+        sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), logs, len(sizes))
+        return pd.DataFrame({"doc_id": rows["doc_id"], "n_words": sizes, "log_score": sums})
+
+    counts = texts.groupBy("chunk").applyInPandas(asked, "chunk long, part long, runs binary, seen binary").groupBy(
+        "part").applyInPandas(counted, "chunk long, part long, seen binary")
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    scores = texts.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInPandas(
+        scored, f"doc_id {id_type}, n_words long, log_score double")
+    return scores.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score")).withColumn(
+        "perplexity", F.exp(-F.col("log_score") / F.nullif("n_words", F.lit(0))))
 
 
 def score_corpus(spark: SparkSession, root: str) -> DataFrame:
