@@ -1,14 +1,12 @@
 """Multi-metric reports: the monthly KPI table and the regional scorecard.
 
-Each measure is aggregated on its own fact (orders, lines, reviews, people)
-down to one row per month or region before the small results are joined, so
-facts of different grains are never multiplied by each other.
+Lines and reviews are summed by order first and then join the orders, so facts
+of different grains are never multiplied by each other and each is read once.
+Measures of people and sellers are counted on their own.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,38 +18,42 @@ from martforge.plans.common import (
 from martforge.plans.metrics import first_orders
 
 
-def _join_all(frames, key) -> DataFrame:
-    return reduce(lambda a, b: a.join(b, key, "left"), frames)
+def _order_totals(t, tz) -> DataFrame:
+    """Orders with the price and freight of their lines (completed orders only)
+    and their reviews. Lines and reviews are summed by order before the join, so
+    all three tables are read once and shuffled by order_id alone."""
+    lines = t.mkt_order_items.groupBy("order_id").agg(
+        F.sum("price").alias("_line_price"), F.sum("freight_value").alias("_line_freight"))
+    reviews = reviews_kept(t).groupBy("order_id").agg(
+        F.count_if(F.col("review_score") >= 4).alias("_pos"), F.count(F.lit(1)).alias("_reviews"))
+    return orders_in(t, tz).join(lines, "order_id", "left").join(reviews, "order_id", "left").withColumns({
+        "_price": F.when(F.col("is_completed"), F.col("_line_price")),
+        "_freight": F.when(F.col("is_completed"), F.col("_line_freight")),
+    })
 
 
 @job
 def monthly_kpi_report(t, tz=LOCAL_TZ):
     """One row per local purchase month with GMV, TOV, AOV, orders,
     cancellation rate, on-time rate, CSAT, active sellers and new customers."""
-    orders = orders_in(t, tz).groupBy(month_label(F.col("purchased_at_sao_paulo")).alias("month")).agg(
+    orders = _order_totals(t, tz).groupBy(month_label(F.col("purchased_at_sao_paulo")).alias("month")).agg(
         F.count_if(F.col("is_completed")).cast("bigint").alias("order_count"),
         F.count_if(F.col("is_canceled")).alias("_canceled"),
         F.count_if(F.col("is_on_time")).alias("_on_time"),
         F.count(F.col("is_on_time")).alias("_assessed"),
-    )
-    lines = lines_with_orders(t, tz).groupBy(month_of().alias("month")).agg(
-        F.sum("price").alias("_gmv"),
-        F.sum(F.col("price") + F.col("freight_value")).alias("_tov"),
-        F.countDistinct("order_id").alias("_orders_with_lines"),
+        F.sum("_price").cast("decimal(22,2)").alias("_gmv"),
+        F.sum(F.col("_price") + F.col("_freight")).cast("decimal(23,2)").alias("_tov"),
+        F.count("_price").alias("_orders_with_lines"),
+        F.sum("_pos").alias("_pos"),
+        F.sum("_reviews").alias("_reviews"),
     )
     sellers = lines_with_orders(t, tz).select(month_of().alias("month"), "seller_id").groupBy("month").agg(
         F.countDistinct("seller_id").alias("_sellers")
     )
-    reviews = reviews_kept(t).join(
-        orders_in(t, tz).select("order_id", month_label(F.col("purchased_at_sao_paulo")).alias("month")),
-        "order_id", "inner",
-    ).groupBy("month").agg(
-        F.count_if(F.col("review_score") >= 4).alias("_pos"), F.count(F.lit(1)).alias("_reviews")
-    )
     new = first_orders(t, tz).groupBy(month_label(F.col("first_local_at")).alias("month")).agg(
         F.count(F.lit(1)).alias("_new")
     )
-    joined = _join_all([orders, lines, sellers, reviews, new], "month")
+    joined = orders.join(sellers, "month", "left").join(new, "month", "left")
     zero2 = F.lit(0).cast("decimal(22,2)")
     return joined.select(
         "month",
@@ -74,21 +76,16 @@ def regional_scorecard(t, tz=LOCAL_TZ):
     people = dim_customers(t.mkt_customers, t.mkt_orders).groupBy(F.col("customer_region").alias("region")).agg(
         F.count(F.lit(1)).alias("_people")
     )
-    orders = with_customer(orders_in(t, tz), t).filter(F.col("_has_customer"))
-    order_stats = orders.groupBy("region").agg(
+    order_stats = with_customer(_order_totals(t, tz), t).filter(F.col("_has_customer")).groupBy("region").agg(
         F.avg(F.col("delivery_time_days").cast("double")).alias("avg_delivery_days"),
         F.count_if(F.col("is_on_time")).alias("_on_time"),
         F.count(F.col("is_on_time")).alias("_assessed"),
-        F.count(F.lit(1)).alias("_orders"),
-    )
-    lines = with_customer(lines_with_orders(t, tz), t).filter(F.col("_has_customer")).groupBy("region").agg(
-        F.sum("price").alias("_gmv"), F.sum("freight_value").alias("_freight")
-    )
-    reviews = reviews_kept(t).join(orders.select("order_id", "region"), "order_id", "inner").groupBy("region").agg(
-        F.count_if(F.col("review_score") >= 4).alias("_pos"), F.count(F.lit(1)).alias("_reviews")
+        F.sum("_price").cast("decimal(22,2)").alias("_gmv"),
+        F.sum("_freight").cast("decimal(22,2)").alias("_freight"),
+        F.sum("_pos").alias("_pos"),
+        F.sum("_reviews").alias("_reviews"),
     )
-    regions = people.select("region").unionByName(order_stats.select("region")).distinct()
-    joined = _join_all([regions, people, order_stats, lines, reviews], "region")
+    joined = people.join(order_stats, "region", "full")
     gmv = F.coalesce(F.col("_gmv"), F.lit(0).cast("decimal(22,2)"))
     return joined.select(
         "region",
