@@ -43,6 +43,15 @@ def _runs(texts: pd.Series, order: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return sizes, runs, place >= np.arange(order + 1)[:, None] - 1
 
 
+def _packed(ascending: np.ndarray) -> bytes:
+    """The steps between hashes, first all their lowest bytes and so on: the highest are zero and compress."""
+    return np.diff(ascending, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64))
+
+
 def _likelihoods(seen: np.ndarray, whole: np.ndarray) -> np.ndarray:
     """Of each word, from how often the corpus has the runs that end with it."""
     context = np.maximum(np.roll(seen, 1, axis=1), 1)
@@ -71,12 +80,12 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order
         _, runs, whole = _runs(rows["text"], order)
         runs, seen = np.unique(runs[whole], return_counts=True)
         cuts = np.searchsorted(runs, bounds)
-        sent = [(part, r.tobytes(), s.tobytes()) for part, (r, s) in enumerate(zip(np.split(runs, cuts), np.split(seen, cuts)))
+        sent = [(part, _packed(r), s.tobytes()) for part, (r, s) in enumerate(zip(np.split(runs, cuts), np.split(seen, cuts)))
                 if len(r)]
         return pd.DataFrame(sent, columns=["part", "runs", "seen"]).assign(chunk=rows["chunk"].iloc[0])
 
     def counted(rows: pd.DataFrame) -> pd.DataFrame:
-        _, run = np.unique(np.frombuffer(b"".join(rows["runs"]), np.uint64), return_inverse=True)
+        _, run = np.unique(np.concatenate([*map(_unpacked, rows["runs"])]), return_inverse=True)
         total = np.bincount(run, np.frombuffer(b"".join(rows["seen"]), np.int64)).astype(np.int64)[run]
         ends = np.cumsum(rows["seen"].map(len) // 8)
         return rows[["chunk", "part"]].assign(seen=[s.tobytes() for s in np.split(total, ends[:-1])])
