@@ -1,6 +1,6 @@
 """Removing blocks of lines that a document has in common with an earlier one.
 
-Documents meet through shared rare lines: each such line leads to the first
+Documents meet through shared lines: each such line leads to the first
 document that has it, so a line on many documents makes no more pairs than it
 has documents. Each pair is aligned by patience diff, and the blocks that both
 have in the same order are deleted from the later document.
@@ -20,8 +20,6 @@ from martforge.llm.common import ids_and_texts, read_documents, store
 
 #: Least length of a block, in characters, white space included.
 LEAST_BLOCK = 80
-#: A document is matched by its rarest shared line and those at most this many times as frequent.
-RARE_FACTOR = 2
 
 
 def _anchors(a: list, b: list) -> list[tuple[int, int]]:
@@ -73,12 +71,9 @@ def common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.transform(split, lambda line: F.length(line) + 1).alias("sizes")), "lines")
     held = lined.select("doc_id", F.explode(F.array_distinct("lines")).alias("line"))
     shared = held.groupBy("line").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("held_by")).filter("held_by > 1")
-    met = store(held.join(shared, "line").filter("doc_id > first_id").groupBy("doc_id", "first_id").agg(
-        F.min("held_by").alias("held_by")), "line-pairs")
-    rarest = met.groupBy("doc_id").agg(F.min("held_by").alias("rarest"))
-    pairs = met.join(rarest, "doc_id").filter(F.col("held_by") <= RARE_FACTOR * F.col("rarest"))
+    pairs = held.join(shared, "line").filter("doc_id > first_id").select("doc_id", "first_id").distinct()
     earlier = lined.select(F.col("doc_id").alias("first_id"), F.col("lines").alias("earlier"))
-    both = pairs.select("doc_id", "first_id").join(lined, "doc_id").join(earlier, "first_id")
+    both = pairs.join(lined, "doc_id").join(earlier, "first_id")
 
     def aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
