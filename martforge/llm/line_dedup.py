@@ -3,7 +3,9 @@
 Documents meet through shared lines: each such line leads to the first
 document that has it, so a line on many documents makes no more pairs than it
 has documents. Each pair is aligned by patience diff, and the blocks that both
-have in the same order are deleted from the later document.
+have are deleted from the later document. Where no line is
+unique in both, as in a passage that occurs twice, the longest common
+subsequence takes over.
 """
 
 from __future__ import annotations
@@ -40,6 +42,36 @@ def _anchors(a: list, b: list) -> list[tuple[int, int]]:
     return found[::-1]
 
 
+def _longest_common(a: list, b: list) -> list[tuple[int, int]]:
+    """A longest common subsequence, its pairs side by side where they can be.
+
+    Bit j of a row is 0 where line j of ``b`` makes the subsequence longer.
+    """
+    where: dict = {}
+    for j, line in enumerate(b):
+        where[line] = where.get(line, 0) | 1 << j
+    every = (1 << len(b)) - 1
+    rows = [every]
+    for line in a:
+        met = rows[-1] & where.get(line, 0)
+        rows.append((rows[-1] + met | rows[-1] - met) & every if met else rows[-1])
+    found: list[tuple[int, int]] = []
+    i, j = len(a), len(b)
+    while i and j:
+        if rows[i] >> j - 1 & 1:
+            j -= 1
+        elif not rows[i - 1] >> j - 1 & 1:
+            i -= 1
+        else:
+            i, j = i - 1, j - 1
+            found.append((i, j))
+    for k in range(1, len(found)):
+        (i, j), (next_i, next_j) = found[k], found[k - 1]
+        if a[i] == a[next_i - 1] == b[next_j - 1]:
+            found[k] = next_i - 1, next_j - 1
+    return found[::-1]
+
+
 def patience_matches(a: list, b: list) -> list[tuple[int, int]]:
     """Pairs of equal lines of ``a`` and ``b`` in order on both sides."""
     matches, todo = [], [(0, len(a), 0, len(b))]
@@ -59,9 +91,53 @@ def patience_matches(a: list, b: list) -> list[tuple[int, int]]:
             at = (i + 1, j + 1)
         if anchors:
             todo.append((at[0], a1, at[1], b1))
+        else:
+            matches += [(a0 + i, b0 + j) for i, j in _longest_common(a[a0:a1], b[b0:b1])]
     return sorted(matches)
 
 
+def _runs(places: list[tuple]) -> Iterator[list[tuple]]:
+    """``places`` cut where any of their numbers does not go up by one."""
+    run: list[tuple] = []
+    for place in places:
+        if run and place != tuple(k + 1 for k in run[-1]):
+            yield run
+            run = []
+        run.append(place)
+    if run:
+        yield run
+
+
+def shared_blocks(lines: list, sizes: list[int], earlier: list, least: int = LEAST_BLOCK) -> set[int]:
+    """Numbers of the ``lines`` that lie in blocks of ``least`` characters which ``earlier`` has too.
+
+    An alignment pairs each line of ``earlier`` once. So all copies of a block
+    that it finds go, and what it did not pair is aligned again, until no run of
+    shared lines is long enough.
+    """
+    known, gone = set(earlier), set()
+    open_ = [k for k, line in enumerate(lines) if line in known]
+    while True:
+        open_ = [k for run in _runs([(k,) for k in open_]) if sum(sizes[k] for k, in run) >= least for k, in run]
+        if not open_:
+            return gone
+        left: list = [None] * len(lines)
+        for k in open_:
+            left[k] = lines[k]
+        matches = patience_matches(left, earlier)
+        blocks: dict = {}
+        for run in _runs(matches):
+            if sum(sizes[i] for i, _ in run) >= least:
+                block = tuple(lines[i] for i, _ in run)
+                blocks.setdefault(block[0], set()).add(block)
+        for k in open_:
+            for block in blocks.get(lines[k], ()):
+                if tuple(lines[k:k + len(block)]) == block:
+                    gone.update(range(k, k + len(block)))
+        done = gone.union(i for i, _ in matches)
+        open_ = [k for k in open_ if k not in done]
+
+
 def common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  least: int = LEAST_BLOCK) -> DataFrame:
     """doc_id and line (from 0) of each line that lies in a block shared with an earlier document."""
@@ -77,17 +153,8 @@ def common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
-            for doc_id, lines, sizes, other in zip(*(batch[c] for c in ("doc_id", "lines", "sizes", "earlier"))):
-                block: list[int] = []
-                last = None
-                for i, j in [*patience_matches(lines.tolist(), other.tolist()), (-1, -1)]:
-                    if last != (i - 1, j - 1) or i < 0:
-                        if sizes[block].sum() >= least if block else False:
-                            found += [(doc_id, k) for k in block]
-                        block = []
-                    block.append(i)
-                    last = (i, j)
+            found = [(doc_id, k) for doc_id, *pair in zip(*(batch[c] for c in ("doc_id", "lines", "sizes", "earlier")))
+                     for k in shared_blocks(*(values.tolist() for values in pair), least)]
             yield pd.DataFrame(found, columns=["doc_id", "line"])
 
     id_type = lined.schema["doc_id"].dataType.simpleString()
