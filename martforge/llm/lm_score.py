@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from martforge.llm.common import ids_and_texts, read_documents
 
 #: Longest run of words that is counted.
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 #: Runs of several words seen less often do not count, so that a text does not vouch for itself.
 LEAST_COUNT = 2
