@@ -1,9 +1,9 @@
 """Removing long passages that an earlier document already has, byte by byte.
 
-This is the repeated-substring search of a suffix array, by prefix doubling: a
-position's rank for twice the length is the pair of ranks at two offsets. Only
-the question whether a string of LENGTH bytes repeats matters, so ranks need no
-order between them and are hashes, and doubling stops at LENGTH.
+This replaces a suffix array, which would sort pairs of ranks at growing offsets
+for every position. Only the question whether a string of LENGTH bytes repeats
+matters here, so no position is sorted: strings are hashed, and equal ones meet
+by their hashes, called ranks below.
 
 Two shuffles settle the ranks. In the first, each string of LENGTH bytes is
 represented by the smallest rank among the ANCHOR-byte strings inside it, which
