@@ -31,6 +31,15 @@ def ids_and_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return docs.select(docs[id_col].alias("doc_id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
 
 
+def document_key(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """Id and text digest, which name a document even where ids are missing or shared.
+
+    Keys sort by id, those without one last.
+    """
+    digest = F.unhex(F.sha2(F.coalesce(docs[text_col], F.lit("")), 256))
+    return F.struct(docs[id_col].isNull().alias("no_id"), docs[id_col].alias("id"), digest.alias("digest"))
+
+
 def store(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to the cluster's shared checkpoint folder and read it back.
 

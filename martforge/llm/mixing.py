@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from martforge.llm.common import SPACE, free_name, read_documents, store
+from martforge.llm.common import SPACE, document_key, free_name, read_documents, store
 
 MAX_COPIES = 3
 SEED = 7
@@ -154,11 +154,15 @@ def word_count(text: Column) -> Column:
 
 def repeat_to_weights(docs: DataFrame, source_col: str = "source", text_col: str = "text",
                       id_col: str = "doc_id") -> DataFrame:
-    """``docs`` with each row as often as the mix takes it."""
-    times = free_name(docs, "times")
-    plan = mix(docs, F.array(docs[source_col]), word_count(docs[text_col]), id_col=id_col).filter(
+    """``docs`` with each row as often as the mix takes it.
+
+    Rows are told apart by id, text and source, so ids may be missing or shared.
+    """
+    times, key = free_name(docs, "times"), free_name(docs, "key")
+    keyed = docs.withColumn(key, F.struct(document_key(docs, id_col, text_col).alias("document"), docs[source_col].alias("source")))
+    plan = mix(keyed, F.array(keyed[source_col]), word_count(keyed[text_col]), id_col=key).filter(
         "copies > 0").select(F.col("doc_id").alias(times + "_id"), F.col("copies").alias(times)).distinct()
-    joined = docs.join(plan, docs[id_col].eqNullSafe(plan[times + "_id"]))
+    joined = keyed.join(plan, keyed[key] == plan[times + "_id"])
     return joined.withColumn(times, F.explode(F.array_repeat(F.lit(0), F.col(times)))).select(*docs.columns)
 
 

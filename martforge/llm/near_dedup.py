@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from martforge.llm.common import ids_and_texts, keep_documents, read_documents, store, unsigned_hex
+from martforge.llm.common import (
+    document_key, free_name, ids_and_texts, keep_documents, read_documents, store, unsigned_hex,
+)
 from martforge.llm.graph import components
 
 SHINGLE_WORDS = 3
@@ -163,10 +165,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          size: int = SHINGLE_WORDS, distance: int = 2) -> DataFrame:
-    """``docs`` with one document of each component, that with the smallest id."""
-    groups = near_duplicates(docs, id_col, text_col, size, distance)
+    """``docs`` with one document of each component, that with the smallest id.
+
+    Different texts that share an id, or have none, are different documents.
+    """
+    key = free_name(docs, "key")
+    keyed = docs.withColumn(key, document_key(docs, id_col, text_col))
+    groups = near_duplicates(keyed, key, text_col, size, distance)
     kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
-    return keep_documents(docs, kept.distinct(), id_col)
+    return keep_documents(keyed, kept.distinct(), key).select(*docs.columns)
 
 
 def mark_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
