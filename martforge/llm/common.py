@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from martforge.session import checkpoint_dir
@@ -67,3 +68,27 @@ def keep_documents(docs: DataFrame, kept: DataFrame, id_col: str = "doc_id") ->
 def unsigned_hex(value: Column) -> Column:
     """A long's 64 bits as 16 lower-case hex digits."""
     return F.lower(F.lpad(F.hex(value), 16, "0"))
+
+
+def running_totals(rows: DataFrame, group: str, order: list[str], size: str) -> DataFrame:
+    """``rows`` with ``before``, the sum of ``size`` over the group's earlier rows, and ``total``, that of the whole group.
+
+    Rows are dealt out in ranges of group and order, so a group of any size is
+    shared by many tasks; only one sum for each range and group is brought
+    together. ``group`` holds no NULL. Rows are read several times: pass a
+    stored table.
+    """
+    dealt = store(rows.repartitionByRange(group, *order).withColumn("range", F.spark_partition_id()), "ranges")
+    sums = dealt.groupBy(F.col("range").alias("sum_range"), F.col(group).alias("sum_group")).agg(F.sum(size).alias("in_range"))
+    whole = W.partitionBy("sum_group")
+    sums = sums.select("sum_range", "sum_group", F.sum("in_range").over(whole).alias("total"), (
+        F.sum("in_range").over(whole.orderBy("sum_range")) - F.col("in_range")).alias("earlier"))
+    inside = W.partitionBy("range", group).orderBy(*order).rowsBetween(W.unboundedPreceding, W.currentRow)
+    placed = dealt.withColumn("inside", F.sum(size).over(inside) - F.col(size))
+    joined = placed.join(sums, (placed["range"] == sums["sum_range"]) & (placed[group] == sums["sum_group"]))
+    return joined.select(*(placed[c] for c in rows.columns), (F.col("earlier") + F.col("inside")).alias("before"), "total")
+
+
+def text_key(value: Column) -> Column:
+    """``value`` as text that is never NULL and sorts a missing value before all others."""
+    return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit(""))
