@@ -28,8 +28,8 @@ DIMENSIONS, BITS = 4, 15
 #: Counts by hash that describe a document.
 BUCKETS = 4096
 PROJECTION = np.random.default_rng(11).standard_normal((BUCKETS, DIMENSIONS))
-#: Words whose ids a task remembers.
-REMEMBERED = 1 << 18
+#: Words whose ids a task remembers, and texts whose new words are looked up together.
+REMEMBERED, TEXTS = 1 << 20, 500
 #: Marks the end of a word; texts with control characters take the slow way.
 WORD_END = "\x01"
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
@@ -37,27 +37,14 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 COMMON_TEXT = r"[\t\n\r\x20-\x7e\xa0-ɏ‐-‧€]*"
 
 
-class _WordIds(dict):
-    """Ids of a word as little-endian 32-bit numbers, worked out once and then remembered."""
-
-    def __init__(self, encode: Callable[[str], np.ndarray]):
-        super().__init__()
-        self.encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = ids = self.encode(word).astype("<u4").tobytes()
-        return ids
-
-
 @lru_cache(maxsize=1)
-def _tokenizer(folder: str) -> Callable[[str], bytes]:
-    """A function from a text to its ids by the vocabulary ``word_bpe_49k.json`` in ``folder``.
+def _tokenizer(folder: str) -> Callable[[list[str]], list[bytes]]:
+    """A function from texts to their ids, little-endian 32-bit numbers, by ``word_bpe_49k.json`` in ``folder``.
 
-    The tokenizers library defines the ids. Common letters go word by word
-    through a faster library, which merges by the same ranks: there the end of
-    a word is a letter of its own, and merging it comes first.
+    The tokenizers library defines the ids. Texts of common letters are looked
+    up word by word; new words go through a faster library all at once, which
+    merges by the same ranks: there the end of a word is a letter of its own,
+    and merging it comes first.
     """
     import regex
     import tiktoken
@@ -79,16 +66,28 @@ def _tokenizer(folder: str) -> Callable[[str], bytes]:
     fast = tiktoken.Encoding("word_bpe_49k", pat_str=f"[^{WORD_END}]+{WORD_END}", special_tokens={}, mergeable_ranks={
         as_bytes(token): rank for token, rank in vocabulary.items() if not token.startswith("<|")})
     words, common = regex.compile(WORDS), regex.compile(COMMON_TEXT)
-
-    def encoded(part: str) -> np.ndarray:
-        return fast.encode_to_numpy("".join(w + WORD_END for w in words.findall(part)), disallowed_special=())
-
-    known = _WordIds(encoded)
-
-    def encode(text: str) -> bytes:
-        if common.fullmatch(text) and "<|" not in text:
-            return b"".join(map(known.__getitem__, text.lower().split()))
-        return np.array(exact.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    ends = np.zeros(len(vocabulary), bool)
+    ends[[rank for token, rank in vocabulary.items() if token.endswith("</w>")]] = True
+    known: dict[str, bytes] = {}
+
+    def learn(new: list[str]) -> None:
+        parts = [[w] if w.isalpha() else words.findall(w) for w in new]
+        ids = fast.encode_to_numpy("".join(w + WORD_END for ws in parts for w in ws), disallowed_special=()).astype("<u4")
+        stops = np.flatnonzero(ends[ids])[np.cumsum([len(ws) for ws in parts]) - 1] + 1
+        data, at = ids.tobytes(), 0
+        for word, stop in zip(new, (4 * stops).tolist()):
+            known[word], at = data[at:stop], stop
+
+    def encode(texts: list[str]) -> list[bytes]:
+        split = [t.lower().split() if common.fullmatch(t) and "<|" not in t else None for t in texts]
+        new = set().union(*filter(None, split)).difference(known)
+        if len(known) + len(new) > REMEMBERED:
+            known.clear()
+            new = set().union(*filter(None, split))
+        if new:
+            learn(list(new))
+        return [np.array(exact.encode(t, add_special_tokens=False).ids, "<u4").tobytes() if ws is None
+                else b"".join(map(known.__getitem__, ws)) for t, ws in zip(texts, split)]
 
     return encode
 
@@ -104,8 +103,9 @@ def tokenized(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: st
         encode = _tokenizer(folder)
         for batch in batches:
             ids, places = [], np.empty((len(batch), DIMENSIONS))
-            for k, text in enumerate(batch["text"]):
-                tokens = np.append(np.frombuffer(encode(text.as_py()), "<u4"), END_ID).astype("<u2")
+            texts = batch["text"].to_pylist()
+            for k, found in enumerate(part for a in range(0, len(texts), TEXTS) for part in encode(texts[a:a + TEXTS])):
+                tokens = np.append(np.frombuffer(found, "<u4"), END_ID).astype("<u2")
                 counts = np.sqrt(np.bincount(tokens % BUCKETS, minlength=BUCKETS))
                 places[k] = counts @ PROJECTION / np.linalg.norm(counts)
                 ids.append(tokens.tobytes())

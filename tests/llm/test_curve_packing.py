@@ -37,8 +37,8 @@ def test_ids_are_those_of_the_vocabulary(exact):
     texts = [f"a{chr(c)}b {chr(c)} {chr(c) * 3}1'S" for c in range(0x250)]
     texts += ["".join(pick.choices("abcdefghinorstuéßÜ' .,19", k=400)) for _ in range(100)]
     texts += ["<|endoftext|> x", "你好 🙂", " \n\n x ", "", "I'LL you're DON'T 1234 №5 é", "a b　c"]
-    for text in texts:
-        assert np.frombuffer(encode(text), "<u4").tolist() == exact.encode(text, add_special_tokens=False).ids, text
+    for text, ids in zip([*texts, *texts], encode(texts) + encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == exact.encode(text, add_special_tokens=False).ids, text
 
 
 def test_every_id_is_in_one_piece_and_nothing_is_padded(spark, exact):
