@@ -1,25 +1,22 @@
 """Comparing result sets given as cells (row_pos, col_pos, col_name, value).
 
-Results are compared, never query text. Values are normalized once in Spark:
-a number becomes its exact decimal value, so 1, 1.0 and 1.00 are equal;
+Results are compared, never query text. A number becomes its digits and
+exponent, so 1, 1.00 and 1e0 are equal and numbers of any length stay apart;
 anything else is compared as the exact string; NULL equals only NULL.
 
 * strict: same column names in the same order, same row order, same values.
-  A full outer join of the two cell sets on (row, column); pure Spark.
+  A full outer join of the two cell sets on (row, column).
 * column-tolerant: some one-to-one pairing of columns makes the two bags of
-  rows equal (names and orders play no part).
+  rows equal (names and orders play no part). Columns must pair with columns
+  of the same bag of values. Where no two columns share a bag, the pairing is
+  known, and bags of rows are compared by sums of hashes; no answer is gathered.
 * approximate: some pairing of columns and some pairing of rows makes every
   paired cell match, numbers within a tolerance.
 
-Column-tolerant and approximate need a search over pairings (a bipartite
-matching of rows for each candidate pairing of columns), which Spark's
-relational operators cannot express. Spark gathers each result's cells into
-one list (bounded by the size of one answer, never by the number of answers),
-joins every record to its question's expected list, and the search runs over
-Arrow batches of records in ``mapInPandas``. Candidate column pairings are
-pruned by exact per-column value multisets (or by sorted tolerant matching),
-and the search is exhaustive over what is left, so no true match is missed
-because of a cap.
+What this leaves open needs a search over pairings, which relational operators
+cannot express: column-tolerant answers with several columns of the same bag,
+and approximate ones of the right shape. Only they are gathered, one list of
+cells for each answer, and searched in ``mapInPandas``. The search is exact.
 """
 
 from __future__ import annotations
@@ -27,12 +24,12 @@ from __future__ import annotations
 import sys
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict, deque
+from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark import cloudpickle
-from pyspark.sql import types as T
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # The Python functions below run inside Spark tasks; shipping them by value
 # lets executors run them without the package being installed there.
@@ -41,20 +38,27 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 REL_TOL = 1e-4
 ABS_TOL = 1e-9
+KEYS = ("run_id", "question_id")
+
+
+def exact_number(text: Column) -> Column:
+    """A number's sign, digits without outer zeros, and power of ten: equal for equal values of any length."""
+    mantissa = F.regexp_extract(text, r"^[+-]?([\d.]+)", 1)
+    power = F.coalesce(F.regexp_extract(text, r"[eE]\+?(-?\d+)$", 1).try_cast("decimal(38,0)"), F.lit(0))
+    digits = F.replace(mantissa, F.lit("."), F.lit(""))
+    short = F.rtrim(digits, F.lit("0"))
+    power = power - F.length(F.regexp_extract(mantissa, r"\.(\d*)", 1)) + F.length(digits) - F.length(short)
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    return F.when(short == "", "0").otherwise(F.concat(sign, F.ltrim(short, F.lit("0")), F.lit("e"), power.cast("string")))
 
 
 def normalized_cells(cells: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``num`` (exact decimal or NULL), ``dbl`` (double or NULL) and ``norm``
-    (a text equal for equal values: 'n:' + canonical number, 's:' + string)."""
+    """Add ``dbl`` (the number as a double, or NULL) and ``norm`` (a text equal
+    for equal values: 'n:' and the exact number, or 's:' and the string)."""
     v = F.col(value_col)
-    num = F.when(v.rlike(NUMBER_PATTERN), v.try_cast("decimal(38,18)"))
-    dbl = F.when(v.rlike(NUMBER_PATTERN), v.try_cast("double"))
-    norm = (
-        F.when(num.isNotNull(), F.concat(F.lit("n:"), num.cast("string")))
-        .when(dbl.isNotNull(), F.concat(F.lit("d:"), dbl.cast("string")))
-        .when(v.isNotNull(), F.concat(F.lit("s:"), v))
-    )
-    return cells.withColumn("dbl", dbl).withColumn("norm", norm)
+    is_number = v.rlike(NUMBER_PATTERN)
+    norm = F.when(is_number, F.concat(F.lit("n:"), exact_number(v))).when(v.isNotNull(), F.concat(F.lit("s:"), v))
+    return cells.withColumn("dbl", F.when(is_number, v.try_cast("double"))).withColumn("norm", norm)
 
 
 def strict_equal(answers: DataFrame, expected: DataFrame, keys=("run_id", "question_id")) -> DataFrame:
@@ -74,62 +78,195 @@ def strict_equal(answers: DataFrame, expected: DataFrame, keys=("run_id", "quest
     return joined.groupBy(*keys).agg((F.count_if(bad) == 0).alias("strict"))
 
 
-# ----------------------------------------------------------------- per-record search
+# ----------------------------------------------------------------- column-tolerant, in Spark
+
+
+def _bag(*values: Column) -> Column:
+    """A number that is the same for equal bags of rows, in any order: hashes added up."""
+    return F.sum(F.xxhash64(*values, F.lit(1)).cast("decimal(20,0)")).cast("decimal(38,0)")
 
 
-def _columns_pair(a, e, feasible, rows_fit) -> bool:
-    """Can the columns of ``a`` be paired with those of ``e`` so that the rows fit?
+def _shapes(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """For each result its numbers of rows and columns, and one hash of what it holds.
 
-    Columns are paired one at a time, those with fewest partners first, and a
-    partial pairing goes on only if the rows fit on the columns paired so far.
-    Of expected columns with the same content only one is tried.
+    Each column is named by its bag of values. The hash adds up the rows, a row
+    being the bag of its values with the names of their columns. ``unclear``
+    tells that several columns share a name, so that equal hashes prove nothing.
     """
-    width = len(feasible)
-    order = sorted(range(width), key=lambda i: len(feasible[i]))
-    content = [tuple(row[j] for row in e) for j in range(width)]
-
-    def extend(left, right):
-        if len(left) == width:
-            return True
-        tried = set()
-        for j in feasible[order[len(left)]]:
-            if j in right or content[j] in tried:
-                continue
-            tried.add(content[j])
-            mine, theirs = [*left, order[len(left)]], [*right, j]
-            if rows_fit([tuple(row[i] for i in mine) for row in a], [tuple(row[k] for k in theirs) for row in e]):
-                if extend(mine, theirs):
-                    return True
-        return False
+    named = cells.groupBy(*keys, "col_pos").agg(F.struct(F.count("*"), _bag("norm"), _bag("norm", F.lit(2))).alias("bag"))
+    rows = cells.join(named, [*keys, "col_pos"]).groupBy(*keys, "row_pos").agg(
+        F.count("*").alias("cells"), F.max("col_pos").alias("last"), _bag("bag", "norm").alias("row"), _bag("bag", "norm", F.lit(2)).alias("row2"))
+    whole = rows.groupBy(*keys).agg(
+        (F.max("row_pos") + 1).alias("n_rows"), (F.max("last") + 1).alias("n_cols"), F.sum("cells").alias("cells"),
+        _bag("row", "row2").alias("rows"), _bag("row2", "row").alias("rows2"))
+    clear = named.groupBy(*keys).agg((F.count_distinct("bag") < F.count("*")).alias("unclear"))
+    return whole.join(clear, keys).select(
+        *keys, "unclear", F.struct("n_rows", "n_cols").alias("shape"), (F.col("cells") == F.col("n_rows") * F.col("n_cols")).alias("filled"),
+        F.struct("rows", "rows2").alias("content"))
+
+
+def _compared(answers: DataFrame, expected: DataFrame, records: DataFrame) -> DataFrame:
+    """Each record with same_shape and same_content (of rows under columns named by their bags), and unclear."""
+    a, e = _shapes(answers, list(KEYS)), _shapes(expected, ["question_id"])
+    e = e.select("question_id", *(F.col(c).alias("e_" + c) for c in ("shape", "filled", "content")))
+    joined = records.select(*KEYS).join(a, list(KEYS), "left").join(e, "question_id", "left")
+    empty = F.col("shape").isNull() & F.col("e_shape").isNull()
+    same = empty | F.coalesce((F.col("shape") == F.col("e_shape")) & F.col("filled") & F.col("e_filled"), F.lit(False))
+    return joined.select(*KEYS, same.alias("same_shape"), (same & F.col("content").eqNullSafe(F.col("e_content"))).alias("same_content"),
+                         F.coalesce("unclear", F.lit(False)).alias("unclear"))
+
+
+def _searched(answers: DataFrame, expected: DataFrame, open_: DataFrame, name: str, match: Callable) -> DataFrame:
+    """``match`` of each open record's cells with the expected ones, as flag ``name``."""
+    lists = lambda cells, keys, to: cells.groupBy(*keys).agg(F.collect_list(F.struct("row_pos", "col_pos", "norm", "dbl")).alias(to))
+    mine = answers.join(open_.select(*KEYS), list(KEYS), "left_semi")
+    joined = lists(mine, KEYS, "a").join(lists(expected, ["question_id"], "e"), "question_id")
 
-    return extend([], [])
+    def run(batches):
+        for batch in batches:
+            flags = [match(_grid(a), _grid(e)) for a, e in zip(batch["a"], batch["e"])]
+            yield batch[list(KEYS)].assign(**{name: flags})
 
+    return joined.select(*KEYS, "a", "e").mapInPandas(run, f"run_id string, question_id long, {name} boolean")
 
-def _match(ans, exp, columns_fit, rows_fit) -> bool:
-    rows, width, a = ans
-    if (rows, width) != exp[:2]:
-        return False
-    if rows == 0:
-        return True
-    e = exp[2]
-    if a is None or e is None:
-        return False
-    a_cols, e_cols = ([[row[i] for row in grid] for i in range(width)] for grid in (a, e))
-    feasible = [[j for j in range(width) if columns_fit(x, e_cols[j])] for x in a_cols]
-    return all(feasible) and _columns_pair(a, e, feasible, rows_fit)
+
+def column_tolerant_equal(answers: DataFrame, expected: DataFrame, records: DataFrame) -> DataFrame:
+    """Per record (run_id, question_id): column_tolerant.
+
+    ``answers`` holds normalized cells keyed by (run_id, question_id),
+    ``expected`` those of each question_id. Two results without cells are equal.
+    """
+    compared = _compared(answers, expected, records)
+    searched = _searched(answers, expected, compared.filter("same_content and unclear"), "found", exact_match)
+    return compared.join(searched, list(KEYS), "left").select(
+        *KEYS, (F.col("same_content") & F.coalesce("found", F.lit(True))).alias("column_tolerant"))
+
+
+def approximate_equal(answers: DataFrame, expected: DataFrame, records: DataFrame, rel_tol=REL_TOL, abs_tol=ABS_TOL) -> DataFrame:
+    """Per record: approximate. Equal results match; the others of the same shape are searched."""
+    compared = _compared(answers, expected, records)
+    settled = F.col("same_content") & ~F.col("unclear")
+    searched = _searched(answers, expected, compared.filter(F.col("same_shape") & ~settled), "found",
+                         lambda a, e: approximate_match(a, e, rel_tol, abs_tol))
+    return compared.join(searched, list(KEYS), "left").select(
+        *KEYS, (settled | F.coalesce("found", F.lit(False))).alias("approximate"))
+
+
+# ----------------------------------------------------------------- search for a pairing of rows and columns
+
+
+Grid = list[list[tuple]]
+
+
+def _grid(cells) -> Grid:
+    """Rows of cells, each a number (or None) and a text (or None)."""
+    rows = defaultdict(dict)
+    for c in cells:
+        number = c["dbl"]
+        rows[c["row_pos"]][c["col_pos"]] = (None if number is None or number != number else float(number), c["norm"])
+    return [[row[k] for k in sorted(row)] for _, row in sorted(rows.items())]
+
+
+def _turned(grid: Grid) -> Grid:
+    return [list(column) for column in zip(*grid)]
+
+
+def _same_bag(a: Grid, e: Grid) -> bool:
+    return Counter(tuple(c[1] for c in row) for row in a) == Counter(tuple(c[1] for c in row) for row in e)
 
 
-def _same_bag(xs, ys) -> bool:
-    return Counter(xs) == Counter(ys)
+def _text_labels(cells: list[tuple]) -> list:
+    return [c[1] for c in cells]
 
 
-def column_tolerant_match(ans, exp) -> bool:
+def _near_labels(cells: list[tuple], rel_tol: float, abs_tol: float) -> list:
+    """The same label for cells that may match: equal texts, and numbers joined by steps within the tolerance."""
+    numbers, label, before = {}, 0, None
+    for x in sorted({c[0] for c in cells if c[0] is not None}):
+        if before is not None and rel_tol < 1 and not _close(before, x, rel_tol * (1 + 1e-9), abs_tol * (1 + 1e-9)):
+            label += 1
+        numbers[x], before = label, x
+    return [c[1] if c[0] is None else numbers[c[0]] for c in cells]
+
+
+def _refined(grids: tuple[Grid, Grid], rows: tuple[list, list], columns: tuple[list, list], labels: Callable):
+    """Split classes of rows and of columns until those of a class behave alike.
+
+    A row's class follows from its cells' labels under the columns' classes, and
+    the other way round. Cells are labelled within their class of row and
+    column. None if the two results have different numbers in a class.
+    """
+    sizes = None
+    while sizes != (sizes := (len(set(rows[0])), len(set(columns[0])))):
+        met = defaultdict(list)
+        for side in (0, 1):
+            for r, row in enumerate(grids[side]):
+                for c, cell in enumerate(row):
+                    met[rows[side][r], columns[side][c]].append((cell, side, r, c))
+        seen = [[[[] for _ in of[side]] for side in (0, 1)] for of in (rows, columns)]
+        for (row_class, column_class), places in met.items():
+            for label, (_, side, r, c) in zip(labels([p[0] for p in places]), places):
+                seen[0][side][r].append((column_class, str(label)))
+                seen[1][side][c].append((row_class, str(label)))
+        named = []
+        for of, cells in zip((rows, columns), seen):
+            numbers: dict = {}
+            named.append(tuple([numbers.setdefault((was, *sorted(found)), len(numbers)) for was, found in zip(of[side], cells[side])]
+                               for side in (0, 1)))
+        rows, columns = named
+        if any(Counter(mine) != Counter(theirs) for mine, theirs in named):
+            return None
+    return rows, columns
+
+
+def _pair_up(a: Grid, e: Grid, rows: tuple[list, list], columns: tuple[list, list], labels: Callable, rows_fit: Callable) -> bool:
+    """Is there a pairing of rows and one of columns, within their classes, under which all cells match?
+
+    Once either pairing is known, ``rows_fit`` decides. Until then one member of
+    the smallest open class is paired with each possible partner in turn, which
+    splits other classes.
+    """
+    refined = _refined((a, e), rows, columns, labels)
+    if refined is None:
+        return False
+    rows, columns = refined
+    open_ = []
+    for (mine, theirs), turned in ((columns, False), (rows, True)):
+        sizes = Counter(mine)
+        if len(sizes) == len(mine):
+            order = [theirs.index(c) for c in mine]
+            a, e = (_turned(a), _turned(e)) if turned else (a, e)
+            return rows_fit(a, [[row[k] for k in order] for row in e])
+        open_.append(min((n, c) for c, n in sizes.items() if n > 1) + (turned,))
+    _, chosen, turned = min(open_)
+    (mine, theirs), lines = (rows, e) if turned else (columns, _turned(e))
+    first, tried = mine.index(chosen), []
+    paired = [-1 if k == first else c for k, c in enumerate(mine)]
+    for k, c in enumerate(theirs):
+        if c == chosen and lines[k] not in tried:
+            tried.append(lines[k])
+            split = paired, [-1 if j == k else c for j, c in enumerate(theirs)]
+            if _pair_up(a, e, *((split, columns) if turned else (rows, split)), labels, rows_fit):
+                return True
+    return False
+
+
+def _match(a: Grid, e: Grid, labels: Callable, rows_fit: Callable) -> bool:
+    if len(a) != len(e) or {*map(len, a)} != {*map(len, e)} or len({*map(len, a)}) > 1:
+        return False
+    if not a:
+        return True
+    same = lambda n: ([0] * n, [0] * n)
+    return _pair_up(a, e, same(len(a)), same(len(a[0])), labels, rows_fit)
+
+
+def exact_match(a: Grid, e: Grid) -> bool:
     """Bag equality of rows under some one-to-one pairing of columns."""
-    return _match(ans, exp, _same_bag, _same_bag)
+    return _match(a, e, _text_labels, _same_bag)
 
 
 def _close(x, y, rel_tol, abs_tol) -> bool:
-    return abs(x - y) <= max(abs_tol, rel_tol * max(abs(x), abs(y)))
+    return x == y or abs(x - y) <= max(abs_tol, rel_tol * max(abs(x), abs(y)))
 
 
 def _numbers_by_text(rows) -> dict:
@@ -191,7 +328,7 @@ def _all_placed(xs, ys, rel_tol, abs_tol) -> bool:
     return True
 
 
-def approximate_match(ans, exp, rel_tol=REL_TOL, abs_tol=ABS_TOL) -> bool:
+def approximate_match(a: Grid, e: Grid, rel_tol=REL_TOL, abs_tol=ABS_TOL) -> bool:
     """Some pairing of columns and of rows makes every paired cell match."""
 
     def rows_fit(a, e):
@@ -199,79 +336,4 @@ def approximate_match(ans, exp, rel_tol=REL_TOL, abs_tol=ABS_TOL) -> bool:
         return {k: len(v) for k, v in a.items()} == {k: len(v) for k, v in e.items()} and all(
             _all_placed(xs, e[text], rel_tol, abs_tol) for text, xs in a.items() if xs[0])
 
-    return _match(ans, exp, lambda x, y: rows_fit([(c,) for c in x], [(c,) for c in y]), rows_fit)
-
-
-TOLERANT_SCHEMA = T.StructType([
-    T.StructField("run_id", T.StringType()),
-    T.StructField("question_id", T.LongType()),
-    T.StructField("column_tolerant", T.BooleanType()),
-    T.StructField("approximate", T.BooleanType()),
-])
-
-
-def _grid(cells, value):
-    """(rows, columns, grid) of a list of cell records; grid is None when a
-    row lacks a cell, since such a result cannot be aligned cell by cell."""
-    if cells is None or len(cells) == 0:
-        return 0, 0, []
-    nrows = max(int(c["row_pos"]) for c in cells) + 1
-    ncols = max(int(c["col_pos"]) for c in cells) + 1
-    grid = [[None] * ncols for _ in range(nrows)]
-    seen = 0
-    for c in cells:
-        grid[int(c["row_pos"])][int(c["col_pos"])] = value(c)
-        seen += 1
-    if seen != nrows * ncols:
-        return nrows, ncols, None
-    return nrows, ncols, grid
-
-
-def _exact(c):
-    return c["norm"]
-
-
-def _tolerant(c):
-    d = c["dbl"]
-    return (None if d is None or d != d else float(d), c["norm"])
-
-
-def _tolerant_batches(rel_tol, abs_tol):
-    def run(batches):
-        for pdf in batches:
-            col_tol, approx = [], []
-            for a, e in zip(pdf["a"], pdf["e"]):
-                col_tol.append(column_tolerant_match(_grid(a, _exact), _grid(e, _exact)))
-                approx.append(approximate_match(_grid(a, _tolerant), _grid(e, _tolerant), rel_tol, abs_tol))
-            yield pd.DataFrame({
-                "run_id": pdf["run_id"], "question_id": pdf["question_id"],
-                "column_tolerant": col_tol, "approximate": approx,
-            })
-
-    return run
-
-
-def _cell_lists(cells: DataFrame, keys) -> DataFrame:
-    # One list per result: bounded by the size of one answer or one expected
-    # result, never by the number of answers.
-    return cells.groupBy(*keys).agg(
-        F.collect_list(F.struct("row_pos", "col_pos", "norm", "dbl")).alias("cells")
-    )
-
-
-def tolerant_equal(
-    answers: DataFrame, expected: DataFrame, records: DataFrame, rel_tol=REL_TOL, abs_tol=ABS_TOL
-) -> DataFrame:
-    """Per record (run_id, question_id): column_tolerant and approximate flags.
-
-    ``answers`` holds normalized answer cells keyed by (run_id, question_id);
-    ``expected`` holds normalized expected cells keyed by question_id. Each
-    side is gathered into one list per result, joined to the records (so a
-    record without cells still gets a row), and the pairing search runs over
-    Arrow batches of records.
-    """
-    keys = ["run_id", "question_id"]
-    a = _cell_lists(answers, keys).withColumnRenamed("cells", "a")
-    e = _cell_lists(expected, ["question_id"]).withColumnRenamed("cells", "e")
-    joined = records.select(*keys).join(a, keys, "left").join(e, "question_id", "left").select(*keys, "a", "e")
-    return joined.mapInPandas(_tolerant_batches(rel_tol, abs_tol), TOLERANT_SCHEMA)
+    return _match(a, e, lambda cells: _near_labels(cells, rel_tol, abs_tol), rows_fit)

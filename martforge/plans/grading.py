@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martforge.operators.compare import ABS_TOL, REL_TOL, normalized_cells, strict_equal, tolerant_equal
+from martforge.operators.compare import (
+    ABS_TOL, REL_TOL, approximate_equal, column_tolerant_equal, normalized_cells, strict_equal,
+)
 from martforge.plans.common import job
 from martforge.sources.answers import answer_records, flatten_results
 from martforge.sources.sinks import default_output_dir, publish_table
@@ -73,8 +75,10 @@ def comparisons(t, rel_tol=REL_TOL, abs_tol=ABS_TOL, answerable=ANSWERABLE) -> D
         # No cell on either side: two empty results are equal.
         "strict", F.coalesce(F.col("strict"), F.lit(True))
     )
-    tolerant = tolerant_equal(answers, expected, keys, rel_tol, abs_tol)
-    return _with_row_counts(strict.join(tolerant, ["run_id", "question_id"], "left"), records, expected)
+    tolerant = column_tolerant_equal(answers, expected, keys)
+    approximate = approximate_equal(answers, expected, keys, rel_tol, abs_tol)
+    return _with_row_counts(strict.join(tolerant, ["run_id", "question_id"]).join(
+        approximate, ["run_id", "question_id"]), records, expected)
 
 
 @job
@@ -96,9 +100,8 @@ def compare_column_tolerant(t):
     """Per answered question: same bag of rows under some pairing of columns."""
     records = compared_records(t)
     answers, expected = _cells_of(t, records)
-    return _with_row_counts(tolerant_equal(answers, expected, records.select("run_id", "question_id")).select(
-        "run_id", "question_id", "column_tolerant"
-    ), records, expected)
+    return _with_row_counts(
+        column_tolerant_equal(answers, expected, records.select("run_id", "question_id")), records, expected)
 
 
 @job
@@ -107,8 +110,7 @@ def compare_approximate(t, rel_tol=REL_TOL, abs_tol=ABS_TOL):
     records = compared_records(t)
     answers, expected = _cells_of(t, records)
     return _with_row_counts(
-        tolerant_equal(answers, expected, records.select("run_id", "question_id"), rel_tol, abs_tol).select(
-            "run_id", "question_id", "approximate"), records, expected)
+        approximate_equal(answers, expected, records.select("run_id", "question_id"), rel_tol, abs_tol), records, expected)
 
 
 def latest_verdicts(t) -> DataFrame:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import json
+import random
+import time
+from itertools import permutations
 
 import pytest
 
-from martforge.operators.compare import approximate_match, column_tolerant_match
+from martforge.operators.compare import approximate_match, exact_match, normalized_cells
 from martforge.plans.grading import graded
 from martforge.sources.answers import parse_result
 from martforge.sources.schemas import EVAL_SCHEMAS
@@ -91,27 +94,68 @@ def test_parse_result_keeps_order_repeats_and_number_text():
     assert parse_result("not json") == [] and parse_result('{"a": 1}') == [] and parse_result("[]") == []
 
 
-def test_pairing_search_brute_force():
-    # Two columns with the same values in a different row pairing must not match.
-    a = (2, 2, [["n:1", "n:2"], ["n:2", "n:1"]])
-    e = (2, 2, [["n:1", "n:1"], ["n:2", "n:2"]])
-    assert not column_tolerant_match(a, e)
-    assert column_tolerant_match(a, (2, 2, [["n:2", "n:1"], ["n:1", "n:2"]]))
-    x = (2, 2, [[(1.0, "n:1"), (5.0, "n:5")], [(2.0, "n:2"), (7.0, "n:7")]])
-    y = (2, 2, [[(7.0000001, "n:7.0000001"), (2.0, "n:2")], [(5.0, "n:5"), (1.0, "n:1")]])
-    assert approximate_match(x, y)
-    assert not approximate_match(x, (2, 2, [[(7.1, "n:7.1"), (2.0, "n:2")], [(5.0, "n:5"), (1.0, "n:1")]]))
+def grid(rows):
+    """Rows as the comparison functions take them: (number, text) cells."""
+    return [[(float(v), f"n:{v}") if isinstance(v, (int, float)) else (None, v) for v in row] for row in rows]
 
 
-def grid(rows):
-    """Rows as the comparison functions take them: counts, then (number, text) cells."""
-    cells = [[(float(v), f"n:{v}") if isinstance(v, (int, float)) else (None, v) for v in row] for row in rows]
-    return len(rows), len(rows[0]), cells
+def test_pairing_search_brute_force():
+    # Two columns with the same values in a different row pairing must not match.
+    a = grid([(1, 2), (2, 1)])
+    assert not exact_match(a, grid([(1, 1), (2, 2)]))
+    assert exact_match(a, grid([(2, 1), (1, 2)]))
+    x = grid([(1.0, 5.0), (2.0, 7.0)])
+    assert approximate_match(x, grid([(7.0000001, 2.0), (5.0, 1.0)]))
+    assert not approximate_match(x, grid([(7.1, 2.0), (5.0, 1.0)]))
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_pairing_equals_trying_all(seed):
+    pick = random.Random(seed)
+    for _ in range(150):
+        height, width = pick.randrange(1, 5), pick.randrange(1, 5)
+        a = [[pick.choice([1.0, 1.04, 1.08, 2.0, "x", None]) for _ in range(width)] for _ in range(height)]
+        e = [[v if not isinstance(v, float) or pick.random() < 0.6 else round(v + pick.choice([-0.04, 0.04]), 2) for v in row] for row in a]
+        e = [[row[k] for k in pick.sample(range(width), width)] for row in pick.sample(e, height)] if pick.random() < 0.1 else (
+            [[row[k] for k in order] for order in [pick.sample(range(width), width)] for row in pick.sample(e, height)])
+
+        def found(close):
+            return any(all(close(a[r][c], e[rows[r]][columns[c]]) for r in range(height) for c in range(width))
+                       for rows in permutations(range(height)) for columns in permutations(range(width)))
+
+        near = lambda x, y: x == y or isinstance(x, float) and isinstance(y, float) and abs(x - y) <= 0.025 * max(x, y) + 1e-12
+        assert exact_match(grid(a), grid(e)) == found(lambda x, y: x == y)
+        assert approximate_match(grid(a), grid(e), rel_tol=0.025, abs_tol=1e-12) == found(near)
+
+
+def test_twelve_near_equal_columns_without_a_match_end_soon():
+    start = time.perf_counter()
+    rows = [[100.0 * (1 + r) + 0.001 * c for c in range(12)] for r in range(20)]
+    other = [row[:] for row in rows]
+    other[3][5] += 1
+    assert approximate_match(grid(rows), grid([row[::-1] for row in rows])) and not approximate_match(grid(rows), grid(other))
+    # Rows alike as well: each row and each column has a partner, all together have none.
+    rows = [[100.0 + 0.009 * (r * c % 12) for c in range(12)] for r in range(12)]
+    other = [[v + 0.012 * (r == c == 3) for c, v in enumerate(row)] for r, row in enumerate(rows)]
+    approximate_match(grid(rows), grid(other), rel_tol=5e-5)
+    assert time.perf_counter() - start < 2
+
+
+def test_numbers_are_compared_digit_by_digit(spark):
+    different = ["0", "1e-20", "0.1234567890123456789", "0.12345678901234567891", "123456789012345678901234567890",
+                 "123456789012345678901234567891", "-1", "1", "1e400", "1e401", "10", "1e-1"]
+    equal = [["1", "1.00", "1e0", "+1", "0.1E1", "100e-2", "001"], ["0", "-0.0", "0e7", ".0"], ["-120", "-1.2e2", "-120."], ["text", "text"]]
+    values = [*different, *sum(equal, []), " 1", None]
+    cells = normalized_cells(spark.createDataFrame([(v,) for v in values], "value string"))
+    norm = {r["value"]: r["norm"] for r in cells.collect()}
+    assert len({norm[v] for v in different}) == len(different)
+    assert all(len({norm[v] for v in group}) == 1 for group in equal)
+    assert norm[" 1"] == "s: 1" and norm[None] is None
 
 
 def test_many_equal_rows_match_without_deep_recursion():
     rows = grid([(1, "a")] * 5000)
-    assert approximate_match(rows, rows) and column_tolerant_match(rows, rows)
+    assert approximate_match(rows, rows) and exact_match(rows, rows)
     assert not approximate_match(rows, grid([(1, "a")] * 4999 + [(2, "a")]))
 
 
@@ -120,8 +164,8 @@ def test_look_alike_columns_are_told_apart_quickly():
     rows = [tuple((i + j) % width for j in range(width)) for i in range(width)]
     turned = [tuple(reversed(row)) for row in rows]
     broken = [(rows[0][1], rows[0][0], *rows[0][2:]), *rows[1:]]
-    assert column_tolerant_match(grid(rows), grid(turned)) and approximate_match(grid(rows), grid(turned))
-    assert not column_tolerant_match(grid(rows), grid(broken))
+    assert exact_match(grid(rows), grid(turned)) and approximate_match(grid(rows), grid(turned))
+    assert not exact_match(grid(rows), grid(broken))
 
 
 def test_close_numbers_are_placed_anew_where_that_makes_room():
