@@ -28,7 +28,7 @@ from collections.abc import Callable
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The Python functions below run inside Spark tasks; shipping them by value
@@ -81,28 +81,27 @@ def strict_equal(answers: DataFrame, expected: DataFrame, keys=("run_id", "quest
 # ----------------------------------------------------------------- column-tolerant, in Spark
 
 
-def _bag(*values: Column) -> Column:
-    """A number that is the same for equal bags of rows, in any order: hashes added up."""
-    return F.sum(F.xxhash64(*values, F.lit(1)).cast("decimal(20,0)")).cast("decimal(38,0)")
+def _hash(*values: Column | str) -> Column:
+    return F.xxhash64(*values).cast("decimal(20,0)")
 
 
 def _shapes(cells: DataFrame, keys: list[str]) -> DataFrame:
-    """For each result its numbers of rows and columns, and one hash of what it holds.
+    """For each result its numbers of rows and columns, and sums of hashes that are the same for equal content.
 
-    Each column is named by its bag of values. The hash adds up the rows, a row
-    being the bag of its values with the names of their columns. ``unclear``
-    tells that several columns share a name, so that equal hashes prove nothing.
+    Each column is named by its bag of values: two sums of hashes, in any order.
+    A row is then the bag of its values with the names of their columns, and the
+    content the bag of rows. ``unclear`` tells that several columns share a name,
+    so that equal content proves nothing. One shuffle serves all steps.
     """
-    named = cells.groupBy(*keys, "col_pos").agg(F.struct(F.count("*"), _bag("norm"), _bag("norm", F.lit(2))).alias("bag"))
-    rows = cells.join(named, [*keys, "col_pos"]).groupBy(*keys, "row_pos").agg(
-        F.count("*").alias("cells"), F.max("col_pos").alias("last"), _bag("bag", "norm").alias("row"), _bag("bag", "norm", F.lit(2)).alias("row2"))
-    whole = rows.groupBy(*keys).agg(
-        (F.max("row_pos") + 1).alias("n_rows"), (F.max("last") + 1).alias("n_cols"), F.sum("cells").alias("cells"),
-        _bag("row", "row2").alias("rows"), _bag("row2", "row").alias("rows2"))
-    clear = named.groupBy(*keys).agg((F.count_distinct("bag") < F.count("*")).alias("unclear"))
-    return whole.join(clear, keys).select(
-        *keys, "unclear", F.struct("n_rows", "n_cols").alias("shape"), (F.col("cells") == F.col("n_rows") * F.col("n_cols")).alias("filled"),
-        F.struct("rows", "rows2").alias("content"))
+    column, two = Window.partitionBy(*keys, "col_pos"), F.lit(2)
+    named = cells.repartition(*keys).withColumn(
+        "bag", F.struct(F.sum(_hash("norm")).over(column), F.sum(_hash("norm", two)).over(column)))
+    rows = named.groupBy(*keys, "row_pos").agg(
+        F.count("*").alias("cells"), F.max("col_pos").alias("last"), F.size(F.collect_set("bag")).alias("names"),
+        F.sum(_hash("bag", "norm")).alias("row"), F.sum(_hash("bag", "norm", two)).alias("row2"))
+    return rows.groupBy(*keys).agg(
+        F.struct(F.max("row_pos"), F.max("last")).alias("shape"), F.struct(F.sum(_hash("row", "row2")), F.sum(_hash("row2", "row"))).alias("content"),
+        (F.sum("cells") == (F.max("row_pos") + 1) * (F.max("last") + 1)).alias("filled"), F.bool_or(F.col("names") < F.col("cells")).alias("unclear"))
 
 
 def _compared(answers: DataFrame, expected: DataFrame, records: DataFrame) -> DataFrame:
@@ -116,40 +115,35 @@ def _compared(answers: DataFrame, expected: DataFrame, records: DataFrame) -> Da
                          F.coalesce("unclear", F.lit(False)).alias("unclear"))
 
 
-def _searched(answers: DataFrame, expected: DataFrame, open_: DataFrame, name: str, match: Callable) -> DataFrame:
-    """``match`` of each open record's cells with the expected ones, as flag ``name``."""
-    lists = lambda cells, keys, to: cells.groupBy(*keys).agg(F.collect_list(F.struct("row_pos", "col_pos", "norm", "dbl")).alias(to))
-    mine = answers.join(open_.select(*KEYS), list(KEYS), "left_semi")
-    joined = lists(mine, KEYS, "a").join(lists(expected, ["question_id"], "e"), "question_id")
-
-    def run(batches):
-        for batch in batches:
-            flags = [match(_grid(a), _grid(e)) for a, e in zip(batch["a"], batch["e"])]
-            yield batch[list(KEYS)].assign(**{name: flags})
-
-    return joined.select(*KEYS, "a", "e").mapInPandas(run, f"run_id string, question_id long, {name} boolean")
-
-
-def column_tolerant_equal(answers: DataFrame, expected: DataFrame, records: DataFrame) -> DataFrame:
-    """Per record (run_id, question_id): column_tolerant.
+def tolerant_equal(answers: DataFrame, expected: DataFrame, records: DataFrame, rel_tol=REL_TOL, abs_tol=ABS_TOL,
+                   approximate: bool = True) -> DataFrame:
+    """Per record (run_id, question_id): column_tolerant and, if wanted, approximate.
 
     ``answers`` holds normalized cells keyed by (run_id, question_id),
     ``expected`` those of each question_id. Two results without cells are equal.
+    Equal results also match approximately; only what is open is searched.
     """
     compared = _compared(answers, expected, records)
-    searched = _searched(answers, expected, compared.filter("same_content and unclear"), "found", exact_match)
-    return compared.join(searched, list(KEYS), "left").select(
-        *KEYS, (F.col("same_content") & F.coalesce("found", F.lit(True))).alias("column_tolerant"))
-
-
-def approximate_equal(answers: DataFrame, expected: DataFrame, records: DataFrame, rel_tol=REL_TOL, abs_tol=ABS_TOL) -> DataFrame:
-    """Per record: approximate. Equal results match; the others of the same shape are searched."""
-    compared = _compared(answers, expected, records)
     settled = F.col("same_content") & ~F.col("unclear")
-    searched = _searched(answers, expected, compared.filter(F.col("same_shape") & ~settled), "found",
-                         lambda a, e: approximate_match(a, e, rel_tol, abs_tol))
-    return compared.join(searched, list(KEYS), "left").select(
-        *KEYS, (settled | F.coalesce("found", F.lit(False))).alias("approximate"))
+    open_ = compared.filter(F.col("same_shape" if approximate else "same_content") & ~settled).select(*KEYS, "same_content")
+    lists = lambda cells, keys, to: cells.groupBy(*keys).agg(F.collect_list(F.struct("row_pos", "col_pos", "norm", "dbl")).alias(to))
+    joined = open_.join(lists(answers, KEYS, "a"), list(KEYS)).join(lists(expected, ["question_id"], "e"), "question_id")
+
+    def search(batches):
+        for batch in batches:
+            found = []
+            for a, e, likely in zip(batch["a"], batch["e"], batch["same_content"]):
+                a, e = _grid(a), _grid(e)
+                exact = bool(likely) and exact_match(a, e)
+                found.append((exact, exact or approximate and approximate_match(a, e, rel_tol, abs_tol)))
+            yield pd.concat([batch[list(KEYS)], pd.DataFrame(found, columns=["exact", "near"], index=batch.index)], axis=1)
+
+    searched = joined.select(*KEYS, "a", "e", "same_content").mapInPandas(
+        search, "run_id string, question_id long, exact boolean, near boolean")
+    flags = [(settled | F.coalesce("exact", F.lit(False))).alias("column_tolerant")]
+    if approximate:
+        flags.append((settled | F.coalesce("near", F.lit(False))).alias("approximate"))
+    return compared.join(searched, list(KEYS), "left").select(*KEYS, *flags)
 
 
 # ----------------------------------------------------------------- search for a pairing of rows and columns

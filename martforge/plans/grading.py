@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.operators.compare import (
-    ABS_TOL, REL_TOL, approximate_equal, column_tolerant_equal, normalized_cells, strict_equal,
+    ABS_TOL, REL_TOL, normalized_cells, strict_equal, tolerant_equal,
 )
 from martforge.plans.common import job
 from martforge.sources.answers import answer_records, flatten_results
-from martforge.sources.sinks import default_output_dir, publish_table
+from martforge.sources.sinks import default_output_dir, publish_table, store
 
 ANSWERABLE = (1, 37)
 PASSING = ("strict", "column_tolerant", "approximate", "declined_ok", "judge_pass")
@@ -43,7 +43,8 @@ def compared_records(t, answerable=ANSWERABLE) -> DataFrame:
 def _cells_of(t, records: DataFrame):
     """Normalized answer cells of the records, and the expected cells of each
     answerable question (once per question, not once per record)."""
-    answers = normalized_cells(flatten_results(records))
+    # Stored, since parsing the results is the slow part and each comparison reads the cells again.
+    answers = store(normalized_cells(flatten_results(records)), "answer-cells")
     expected = normalized_cells(t.reference_cells.dropDuplicates())
     return answers, expected
 
@@ -75,10 +76,8 @@ def comparisons(t, rel_tol=REL_TOL, abs_tol=ABS_TOL, answerable=ANSWERABLE) -> D
         # No cell on either side: two empty results are equal.
         "strict", F.coalesce(F.col("strict"), F.lit(True))
     )
-    tolerant = column_tolerant_equal(answers, expected, keys)
-    approximate = approximate_equal(answers, expected, keys, rel_tol, abs_tol)
-    return _with_row_counts(strict.join(tolerant, ["run_id", "question_id"]).join(
-        approximate, ["run_id", "question_id"]), records, expected)
+    tolerant = tolerant_equal(answers, expected, keys, rel_tol, abs_tol)
+    return _with_row_counts(strict.join(tolerant, ["run_id", "question_id"]), records, expected)
 
 
 @job
@@ -101,7 +100,7 @@ def compare_column_tolerant(t):
     records = compared_records(t)
     answers, expected = _cells_of(t, records)
     return _with_row_counts(
-        column_tolerant_equal(answers, expected, records.select("run_id", "question_id")), records, expected)
+        tolerant_equal(answers, expected, records.select("run_id", "question_id"), approximate=False), records, expected)
 
 
 @job
@@ -110,7 +109,8 @@ def compare_approximate(t, rel_tol=REL_TOL, abs_tol=ABS_TOL):
     records = compared_records(t)
     answers, expected = _cells_of(t, records)
     return _with_row_counts(
-        approximate_equal(answers, expected, records.select("run_id", "question_id"), rel_tol, abs_tol), records, expected)
+        tolerant_equal(answers, expected, records.select("run_id", "question_id"), rel_tol, abs_tol).drop(
+            "column_tolerant"), records, expected)
 
 
 def latest_verdicts(t) -> DataFrame:

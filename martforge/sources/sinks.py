@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martforge.session import warehouse_dir
+from martforge.session import checkpoint_dir, warehouse_dir
 
 
 def input_tag(root: str) -> str:
@@ -31,6 +31,17 @@ def version_token() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def store(df: DataFrame, label: str, kind: str = "steps") -> DataFrame:
+    """Write ``df`` once to the cluster's shared checkpoint folder and read it back.
+
+    Later steps then neither repeat its work nor depend on the executors that
+    did it. The folder's owner clears old runs, as with Spark's own checkpoints.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/martforge-{kind}/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def with_comments(df: DataFrame, comments: dict[str, str]) -> DataFrame:
     """Attach column descriptions as schema metadata (kept by the catalog)."""
     cols = []
@@ -59,23 +70,17 @@ def publish_table(
         # period filters skip row groups; no shuffle is added.
         out = out.sortWithinPartitions(*sort_within)
     out.write.mode("errorifexists").parquet(path)
-    if spark.catalog.tableExists(name) and spark.table(name).schema == out.schema:
+    exists = spark.catalog.tableExists(name)
+    is_view = exists and spark.catalog.getTable(name).tableType == "VIEW"
+    # Stored columns are always nullable, so nullability is no difference.
+    described = lambda schema: [(f.name, f.dataType.simpleString(), f.metadata) for f in schema]
+    if exists and not is_view and described(spark.table(name).schema) == described(out.schema):
         # Same columns: move the name to the new version in one catalog step,
         # so readers see either the old or the new table, never none.
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.catalog.refreshTable(name)
     else:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} IF EXISTS {name}")
         spark.catalog.createTable(name, path=path, source="parquet", schema=out.schema)
     return spark.table(name)
 
-
-def write_marts(marts: dict[str, DataFrame], out_dir: str, comments: dict[str, str] | None = None,
-                time_column: str = "purchased_at") -> dict[str, DataFrame]:
-    """Publish every mart under ``out_dir`` with column descriptions; tables
-    that carry ``time_column`` are written sorted by it inside each file."""
-    written = {}
-    for name, df in marts.items():
-        sort = (time_column,) if time_column in df.columns else ()
-        written[name] = publish_table(df, name, out_dir, comments, sort)
-    return written

@@ -143,6 +143,6 @@ def read_questions(spark: SparkSession, path: str) -> DataFrame:
             T.StructField(src, T.LongType() if src == "id" else T.StringType(), True)
             for src, _ in QUESTION_CSV_COLUMNS
         ])
-        df = read_raw_csv(spark, path, schema, multi_line=True)
+        df = read_raw_csv(spark, path, schema, multi_line=True, check_header=True)
         return df.select(*[F.col(f"`{src}`").alias(dst) for src, dst in QUESTION_CSV_COLUMNS])
     return read_table(spark, path, "golden_questions")
