@@ -1,11 +1,13 @@
 """Removing blocks of lines that a document has in common with an earlier one.
 
-Documents meet through shared lines: each such line leads to the first
-document that has it, so a line on many documents makes no more pairs than it
-has documents. Each pair is aligned by patience diff, and the blocks that both
-have are deleted from the later document. Where no line is
-unique in both, as in a passage that occurs twice, the longest common
-subsequence takes over.
+Documents meet through the shortest runs of lines that are long enough to be a
+block: at each line, the one that starts there and the one that ends there.
+Together these cover every line of every block. Each run leads to the first
+document that has it, so a passage on many documents makes no more pairs than it
+has documents, and short lines alone make none. Each pair is aligned by patience
+diff, and the blocks that both have are deleted from the later document. What an
+alignment cannot pair, such as blocks in another order or a passage that occurs
+twice, is then looked up by the same runs.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,11 @@ from martforge.llm.common import ids_and_texts, read_documents, store
 
 #: Least length of a block, in characters, white space included.
 LEAST_BLOCK = 80
+#: Pairs of lines in the largest range for which a longest common subsequence is sought.
+MOST_PAIRS = 1 << 22
+#: Base of the hashes of runs, and its inverse among 64-bit numbers.
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 
 
 def _anchors(a: list, b: list) -> list[tuple[int, int]]:
@@ -91,7 +99,7 @@ def patience_matches(a: list, b: list) -> list[tuple[int, int]]:
             at = (i + 1, j + 1)
         if anchors:
             todo.append((at[0], a1, at[1], b1))
-        else:
+        elif (a1 - a0) * (b1 - b0) <= MOST_PAIRS:
             matches += [(a0 + i, b0 + j) for i, j in _longest_common(a[a0:a1], b[b0:b1])]
     return sorted(matches)
 
@@ -108,34 +116,31 @@ def _runs(places: list[tuple]) -> Iterator[list[tuple]]:
         yield run
 
 
-def shared_blocks(lines: list, sizes: list[int], earlier: list, least: int = LEAST_BLOCK) -> set[int]:
-    """Numbers of the ``lines`` that lie in blocks of ``least`` characters which ``earlier`` has too.
-
-    An alignment pairs each line of ``earlier`` once. So all copies of a block
-    that it finds go, and what it did not pair is aligned again, until no run of
-    shared lines is long enough.
-    """
-    known, gone = set(earlier), set()
-    open_ = [k for k, line in enumerate(lines) if line in known]
-    while True:
-        open_ = [k for run in _runs([(k,) for k in open_]) if sum(sizes[k] for k, in run) >= least for k, in run]
-        if not open_:
-            return gone
-        left: list = [None] * len(lines)
-        for k in open_:
-            left[k] = lines[k]
-        matches = patience_matches(left, earlier)
-        blocks: dict = {}
-        for run in _runs(matches):
-            if sum(sizes[i] for i, _ in run) >= least:
-                block = tuple(lines[i] for i, _ in run)
-                blocks.setdefault(block[0], set()).add(block)
-        for k in open_:
-            for block in blocks.get(lines[k], ()):
-                if tuple(lines[k:k + len(block)]) == block:
-                    gone.update(range(k, k + len(block)))
-        done = gone.union(i for i, _ in matches)
-        open_ = [k for k in open_ if k not in done]
+def block_runs(lines: np.ndarray, sizes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First line, end and hash of the shortest runs of ``least`` characters that start, or end, at each line."""
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    stop = np.searchsorted(ends, ends[:-1] + least)
+    first = np.searchsorted(ends, ends[1:] - least, "right") - 1
+    starting, ending = stop <= len(lines), first >= 0
+    count = np.arange(len(lines))
+    first, stop = np.concatenate([count[starting], first[ending]]), np.concatenate([stop[starting], count[ending] + 1])
+    powers = lambda base: np.cumprod(np.array([1] + [base] * len(lines), np.uint64))
+    sums = np.append(np.uint64(0), np.cumsum(lines.astype(np.int64).view(np.uint64) * powers(BASE)[:-1]))
+    # Taken back to the front, a run's sum is the same wherever it lies.
+    return first, stop, ((sums[stop] - sums[first]) * powers(INVERSE)[first] + (stop - first).astype(np.uint64)).view(np.int64)
+
+
+def shared_blocks(lines: list, sizes: list[int], earlier: list, earlier_sizes: list[int], least: int = LEAST_BLOCK) -> set[int]:
+    """Numbers of the ``lines`` that lie in blocks of ``least`` characters which ``earlier`` has too."""
+    gone: set[int] = set()
+    for run in _runs(patience_matches(lines, earlier)):
+        if sum(sizes[i] for i, _ in run) >= least:
+            gone.update(i for i, _ in run)
+    first, stop, hashes = block_runs(np.array(lines), np.array(sizes), least)
+    known = np.isin(hashes, block_runs(np.array(earlier), np.array(earlier_sizes), least)[2])
+    for a, b in set(zip(first[known].tolist(), stop[known].tolist())):
+        gone.update(range(a, b))
+    return gone
 
 
 def common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -145,20 +150,24 @@ def common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     lined = store(ids_and_texts(docs, id_col, text_col).filter("doc_id is not null").dropDuplicates(["doc_id"]).select(
         "doc_id", F.transform(split, lambda line: F.xxhash64(line)).alias("lines"),
         F.transform(split, lambda line: F.length(line) + 1).alias("sizes")), "lines")
-    held = lined.select("doc_id", F.explode(F.array_distinct("lines")).alias("line"))
-    shared = held.groupBy("line").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("held_by")).filter("held_by > 1")
-    pairs = held.join(shared, "line").filter("doc_id > first_id").select("doc_id", "first_id").distinct()
-    earlier = lined.select(F.col("doc_id").alias("first_id"), F.col("lines").alias("earlier"))
+
+    def runs(lines: pd.Series, sizes: pd.Series) -> pd.Series:
+        return pd.Series([np.unique(block_runs(*pair, least)[2]) for pair in zip(lines, sizes)], dtype=object)
+
+    held = lined.select("doc_id", F.explode(F.pandas_udf(runs, "array<long>")("lines", "sizes")).alias("run"))
+    shared = held.groupBy("run").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("held_by")).filter("held_by > 1")
+    pairs = held.join(shared, "run").filter("doc_id > first_id").select("doc_id", "first_id").distinct()
+    earlier = lined.select(F.col("doc_id").alias("first_id"), F.col("lines").alias("earlier"), F.col("sizes").alias("earlier_sizes"))
     both = pairs.join(lined, "doc_id").join(earlier, "first_id")
 
     def aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(doc_id, k) for doc_id, *pair in zip(*(batch[c] for c in ("doc_id", "lines", "sizes", "earlier")))
+            found = [(doc_id, k) for doc_id, *pair in zip(*(batch[c] for c in ("doc_id", "lines", "sizes", "earlier", "earlier_sizes")))
                      for k in shared_blocks(*(values.tolist() for values in pair), least)]
             yield pd.DataFrame(found, columns=["doc_id", "line"])
 
     id_type = lined.schema["doc_id"].dataType.simpleString()
-    return both.select("doc_id", "lines", "sizes", "earlier").mapInPandas(
+    return both.select("doc_id", "lines", "sizes", "earlier", "earlier_sizes").mapInPandas(
         aligned, f"doc_id {id_type}, line int").distinct()
 
 
@@ -167,7 +176,7 @@ def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """For each row: doc_id, n_lines, removed (numbers of deleted lines) and text without them.
 
     NULL text counts as empty and is one empty line. Rows that share an id must
-    share the text; they are never compared with each other. A row without an
+    share the text (of different texts any one is used); they are never compared with each other. A row without an
     id stays whole.
     """
     gone = common_lines(docs, id_col, text_col, least).groupBy(F.col("doc_id").alias("id")).agg(
