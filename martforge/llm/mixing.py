@@ -4,7 +4,8 @@ Documents are added up by the set of sources they belong to. A min-cost flow
 over these few totals routes words to the sources' quotas; each repetition of
 a document costs more than the last, so words are repeated only where a quota
 needs it. Seeded ranges of document hashes then decide which documents take
-the last, partial repetition.
+the last, partial repetition. A few documents of each group are kept back: they
+settle what is still missing, by the sums that their repetitions can reach.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict, deque
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -22,8 +24,10 @@ MAX_COPIES = 3
 SEED = 7
 #: Ranges into which documents are hashed; a group's partial repetition ends inside one of them.
 RANGES = 1 << 16
-#: A document above this share of its group is chosen before the others.
-LARGE_SHARE = 0.01
+#: Documents of each group that settle its total: so many of its largest, and as many by hash.
+SETTLERS = 16
+#: Sums of settlers are told apart to this share of their size.
+PRECISION = 1 << 20
 
 
 def quotas(sizes: dict[str | None, float], weights: dict[str | None, float],
@@ -83,35 +87,76 @@ def route(groups: dict[tuple, int], target: dict[str | None, float], copies: int
             room[b][a] += flow
 
 
-def _extra_copies(sized: DataFrame, plan: DataFrame) -> DataFrame:
-    """Ids that take one copy more: a seeded choice whose sizes come near each group's ``part``.
+def settle(sizes: list[int], wanted: float, whole: int, copies: int) -> list[int]:
+    """How often to take each document so that the words come as near ``wanted`` as they can.
 
-    Large documents are chosen first, so that many small ones can make up for
-    what they miss. Sizes are added up by hash range; only the range in which
-    the sum is reached is looked at document by document.
+    Documents are taken ``whole`` times or once more if that reaches the total,
+    else any number of times up to ``copies``.
     """
-    rows = sized.join(F.broadcast(plan.filter("part > 0")), sized["grp"].eqNullSafe(plan["plan_grp"])).select(
-        "doc_id", "grp", "size", "group_size", "part", F.xxhash64("doc_id", F.lit(SEED)).alias("h"))
-    large = F.col("size") > LARGE_SHARE * F.col("group_size")
-    order = W.partitionBy("grp").orderBy("h", "doc_id")
-    sofar = F.sum("size").over(order)
-
-    big = rows.filter(large).withColumn("sofar", sofar).withColumn("all", F.sum("size").over(W.partitionBy("grp")))
-    goal = F.col("all") * F.col("part") / F.col("group_size")
-    big = store(big.filter(F.col("sofar") - F.col("size") / 2 <= goal).select("doc_id", "grp", "size"), "large-documents")
-    chosen = big.groupBy(F.col("grp").alias("big_grp")).agg(F.sum("size").alias("have"))
-
-    small = rows.filter(~large).withColumn("range", F.pmod("h", F.lit(RANGES)))
-    ranges = small.groupBy("grp", "range").agg(F.sum("size").alias("in_range"))
-    before = F.sum("in_range").over(W.partitionBy("grp").orderBy("range")) - F.col("in_range")
-    ranges = ranges.select(F.col("grp").alias("r_grp"), F.col("range").alias("r"), before.alias("before"))
-    placed = small.join(ranges, small["grp"].eqNullSafe(ranges["r_grp"]) & (small["range"] == ranges["r"]))
-    placed = placed.join(F.broadcast(chosen), placed["grp"].eqNullSafe(chosen["big_grp"]), "left").withColumn(
-        "wanted", F.col("part") - F.coalesce("have", F.lit(0)))
+    unit = max(1, copies * sum(sizes) // PRECISION)
+    steps, goal = [round(size / unit) for size in sizes], max(0, round(wanted / unit))
+    best: tuple = ()
+    for choices in (range(whole, min(copies, whole + 1) + 1), sorted(range(copies + 1), key=lambda c: abs(c - whole - 0.5))):
+        reach = [1]  # bit n of the k-th number is set if the first k documents can add up to n
+        for step in steps:
+            reach.append(0)
+            for c in choices:
+                reach[-1] |= reach[-2] << c * step
+        below, above = reach[-1] & (1 << goal + 1) - 1, reach[-1] >> goal
+        sums = [below.bit_length() - 1] * (below > 0) + [goal + (above & -above).bit_length() - 1] * (above > 0)
+        total = min(sums, key=lambda n: abs(n - goal))
+        if not best or abs(total - goal) < abs(best[0] - goal):
+            best = total, choices, reach
+        if total == goal:
+            break
+    left, choices, reach = best
+    taken = []
+    for k in reversed(range(len(steps))):
+        c = next(c for c in choices if left >= c * steps[k] and reach[k] >> left - c * steps[k] & 1)
+        taken.append(c)
+        left -= c * steps[k]
+    return taken[::-1]
+
+
+def _chosen_copies(sized: DataFrame, plan: DataFrame, copies: int) -> DataFrame:
+    """doc_id, grp and copies where these differ from the group's ``whole``.
+
+    Of all documents but the settlers, a seeded choice comes near the group's
+    share. Sizes are added up by hash range; only the range in which the sum is
+    reached is looked at document by document. The settlers make up the rest.
+    """
+    partial = plan.filter("part > 0")
+    items = sized.groupBy("doc_id", "grp").agg(F.sum("size").alias("size")).filter("size > 0")
+    items = store(items.join(F.broadcast(partial), items["grp"].eqNullSafe(partial["plan_grp"])).select(
+        "doc_id", "grp", "size", "whole", (F.col("part") / F.col("group_size")).alias("share"), F.xxhash64("doc_id", F.lit(SEED)).alias("h")), "items")
+    first = lambda *order: items.withColumn("n", F.row_number().over(W.partitionBy("grp").orderBy(*order, "h", "doc_id"))).filter(
+        F.col("n") <= SETTLERS).drop("n")
+    settlers = store(first(F.desc("size")).unionByName(first()).distinct(), "settlers")
+    kept_back = settlers.select(F.col("doc_id").alias("s_id"), F.col("grp").alias("s_grp"))
+    others = items.join(kept_back, F.col("doc_id").eqNullSafe(F.col("s_id")) & (F.col("grp") == F.col("s_grp")), "left_anti").withColumn("range", F.pmod("h", F.lit(RANGES)))
+
+    ranges, group = others.groupBy("grp", "range").agg(F.sum("size").alias("in_range")), W.partitionBy("grp")
+    ranges = ranges.select(F.col("grp").alias("r_grp"), F.col("range").alias("r"), F.sum("in_range").over(group).alias("all"), (
+        F.sum("in_range").over(group.orderBy("range")) - F.col("in_range")).alias("before"))
+    placed = others.join(ranges, (others["grp"] == ranges["r_grp"]) & (others["range"] == ranges["r"])).withColumn("goal", F.col("share") * F.col("all"))
     inside = F.sum("size").over(W.partitionBy("grp", "range").orderBy("h", "doc_id"))
-    taken = placed.filter("before < wanted").withColumn("sofar", F.col("before") + inside).filter(
-        F.col("sofar") - F.col("size") / 2 <= F.col("wanted"))
-    return big.select("doc_id").unionByName(taken.select("doc_id")).distinct()
+    extra = store(placed.filter("before < goal").withColumn("sofar", F.col("before") + inside).filter(
+        F.col("sofar") - F.col("size") / 2 <= F.col("goal")).select("doc_id", "grp", "size", (F.col("whole") + 1).alias("copies")), "one-more")
+
+    have = extra.groupBy(F.col("grp").alias("h_grp")).agg(F.sum("size").alias("have"))
+    every = others.groupBy(F.col("grp").alias("o_grp")).agg(F.sum("size").alias("others"))
+    sets = settlers.groupBy("grp", "whole", "share").agg(F.array_sort(F.collect_list(F.struct("h", "doc_id", "size"))).alias("s"))
+    sets = sets.join(have, sets["grp"] == have["h_grp"], "left").join(every, sets["grp"] == every["o_grp"], "left")
+    own = F.aggregate("s", F.lit(0).cast("long"), lambda n, d: n + d["size"])
+    #: Of the words beyond the whole copies, those that the others have not taken.
+    missing = F.col("share") * (own + F.coalesce("others", F.lit(0))) - F.coalesce("have", F.lit(0))
+
+    def settled(sizes: pd.Series, wanted: pd.Series, whole: pd.Series) -> pd.Series:
+        return pd.Series([settle([int(n) for n in row], *rest, copies) for row, *rest in zip(sizes, wanted, whole)], dtype=object)
+
+    counts = F.pandas_udf(settled, "array<int>")("s.size", F.col("whole") * own + missing, "whole")
+    rows = sets.select("grp", F.explode(F.arrays_zip("s", counts.alias("n"))).alias("r")).select("r.s.doc_id", "grp", F.col("r.n").alias("copies"))
+    return extra.select("doc_id", "grp", "copies").unionByName(rows)
 
 
 def mix(docs: DataFrame, sources: Column, size: Column, weights: dict | None = None,
@@ -123,7 +168,8 @@ def mix(docs: DataFrame, sources: Column, size: Column, weights: dict | None = N
     ``target`` adds up the quotas of the row's sources. ``copies`` says how often
     the mix takes the document: 0 to ``copies``. Rows that share an id take the
     same number. The choice depends on ids and sizes only, so reruns agree.
-    The totals by group reach Spark's driver: one row for each set of sources.
+    ``weights`` must name every source that occurs. The totals by group reach
+    Spark's driver: one row for each set of sources.
     """
     sized = store(docs.select(docs[id_col].alias("doc_id"), F.array_sort(F.array_distinct(sources)).alias("grp"),
                               F.coalesce(size, F.lit(0)).cast("long").alias("size")), "sizes")
@@ -133,6 +179,8 @@ def mix(docs: DataFrame, sources: Column, size: Column, weights: dict | None = N
         for source in group:
             totals[source] += n / len(group)
     names = sorted(totals, key=lambda s: (s is None, s or ""))
+    if weights and (unknown := set(names) - set(weights)):
+        raise ValueError(f"no weight for sources {sorted(map(str, unknown))}")
     target = quotas(totals, weights or {s: 1 + k % 3 for k, s in enumerate(names)}, copies)
     plan = []
     for group, words in route(groups, target, copies).items():
@@ -141,11 +189,10 @@ def mix(docs: DataFrame, sources: Column, size: Column, weights: dict | None = N
         plan.append((list(group), groups[group], float(sum(target[s] for s in group)), whole, part))
     plan = docs.sparkSession.createDataFrame(
         plan, "plan_grp array<string>, group_size long, target double, whole int, part double")
-    extra = _extra_copies(sized, plan).withColumn("one_more", F.lit(1)).withColumnRenamed("doc_id", "extra_id")
+    chosen = _chosen_copies(sized, plan, copies).toDF("chosen_id", "chosen_grp", "chosen")
     return sized.join(F.broadcast(plan), sized["grp"].eqNullSafe(plan["plan_grp"])).join(
-        extra, F.col("doc_id").eqNullSafe(F.col("extra_id")), "left").select(
-        "doc_id", "grp", "size", "group_size", "target",
-        (F.col("whole") + F.coalesce("one_more", F.lit(0))).alias("copies"))
+        chosen, F.col("doc_id").eqNullSafe(F.col("chosen_id")) & (F.col("grp") == F.col("chosen_grp")), "left").select(
+        "doc_id", "grp", "size", "group_size", "target", F.coalesce("chosen", "whole").alias("copies"))
 
 
 def word_count(text: Column) -> Column:
