@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,6 +129,17 @@ def _shared_anchors(texts: DataFrame, groups: int, length: int) -> DataFrame:
     return packed.groupBy("group").applyInPandas(settled, "doc_id long, anchor long")
 
 
+def _packed_strings(found: list[tuple], strings: list[bytes]) -> pd.DataFrame:
+    """One row for each group: compressed, the documents and places of its strings, and the strings end to end."""
+    places, packed = np.array(found, np.int64).reshape(-1, 5), []
+    order = np.argsort(places[:, 0], kind="stable")
+    edges = np.flatnonzero(np.diff(places[order, 0], prepend=-1))
+    for part in np.split(order, edges)[1:]:
+        texts = b"".join([strings[k] for k in part.tolist()])
+        packed.append((places[part[0], 0], zstandard.compress(places[part, 1:].T.tobytes()), zstandard.compress(texts, 6)))
+    return pd.DataFrame(packed, columns=["group", "places", "strings"])
+
+
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return ids_and_texts(docs, id_col, text_col).select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
@@ -148,46 +160,50 @@ def repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     parts = groups * STRING_GROUPS
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in _chunks(batch[batch["anchors"].notna()] for batch in batches):
-            texts, ids = rows["text"].tolist(), rows["doc_id"].tolist()
-            owner, first, stop, anchor = _segments(texts, length)
-            wanted = np.isin(anchor.view(np.int64), np.concatenate(rows["anchors"].tolist()))
-            begins = np.cumsum([0, *map(len, texts)])
+        for batch in batches:
+            found, strings = [], []
             seen: dict[bytes, int] = {}
-            found = []
-            for o, a, b, rank in zip(*(x[wanted].tolist() for x in (owner, first - begins[owner], stop - begins[owner], anchor))):
-                string = texts[o][a:b + length - 1]
-                known = seen.setdefault(string, ids[o]) < ids[o]
-                found.append((a % parts if known else rank % parts, ids[o], a, b, None if known else string))
-            yield pd.DataFrame(found, columns=["group", "doc_id", "first", "stop", "string"])
+            for rows in _chunks([batch[batch["anchors"].notna()].sort_values("doc_id", ignore_index=True)]):
+                texts, ids = rows["text"].tolist(), rows["doc_id"].tolist()
+                owner, first, stop, anchor = _segments(texts, length)
+                wanted = np.isin(anchor.view(np.int64), np.concatenate(rows["anchors"].tolist()))
+                begins = np.cumsum([0, *map(len, texts)])
+                for o, a, b, rank in zip(*(x[wanted].tolist() for x in (owner, first - begins[owner], stop - begins[owner], anchor))):
+                    string = texts[o][a:b + length - 1]
+                    known = seen.setdefault(string, ids[o]) < ids[o]
+                    found.append(((a if known else rank) % parts, ids[o], a, b, known))
+                    strings.append(b"" if known else string)
+            yield _packed_strings(found, strings)
 
     def matched(rows: pd.DataFrame) -> pd.DataFrame:
-        known = rows["string"].isna()
-        asked = rows[~known].reset_index(drop=True)
-        strings = [bytes(s) for s in asked["string"]]
-        joined = np.frombuffer(b"".join(strings), np.uint8)
-        owner, inside = _owners(np.array([len(s) for s in strings], np.int64), length)
+        places = np.concatenate([np.frombuffer(zstandard.decompress(p), np.int64).reshape(4, -1) for p in rows["places"]], axis=1)
+        places = pd.DataFrame(places.T, columns=["doc_id", "first", "stop", "known"])
+        known = places.pop("known") == 1
+        asked = places[~known].reset_index(drop=True)
+        joined = np.frombuffer(b"".join(map(zstandard.decompress, rows["strings"])), np.uint8)
+        sizes = (asked["stop"] - asked["first"]).to_numpy() + length - 1
+        owner, inside = _owners(sizes, length)
         at = np.flatnonzero(inside)
         if not len(at):
-            return rows.loc[known, ["doc_id", "first", "stop"]]
+            return places[known]
         ranks, docs = _double(LETTERS[joined], length, _pair)[at], asked["doc_id"].to_numpy()[owner[at]]
         order = np.argsort(ranks)
         ranks, docs = ranks[order], docs[order]
         new = np.flatnonzero(np.append(True, ranks[1:] != ranks[:-1]))
         late = np.zeros(len(at), bool)
         late[order] = docs > np.repeat(np.minimum.reduceat(docs, new), np.diff(new, append=len(at)))
-        begins = np.cumsum([0, *map(len, strings)])
+        begins = np.cumsum([0, *sizes])
         hit, owner = at[late], owner[at[late]]
         edge = np.flatnonzero(np.append(True, (np.diff(hit) != 1) | (np.diff(owner) != 0))) if len(hit) else hit
         last = np.append(edge[1:], len(hit)) - 1 if len(hit) else hit
         shift = asked["first"].to_numpy()[owner] - begins[owner]
         runs = pd.DataFrame({"doc_id": asked["doc_id"].to_numpy()[owner[edge]], "first": (hit + shift)[edge],
                              "stop": (hit + shift)[last] + 1})
-        return pd.concat([rows.loc[known, ["doc_id", "first", "stop"]], runs])
+        return pd.concat([places[known], runs])
 
     # A left join, as in remove_repeats, so that Spark shuffles the texts once for both.
     return (texts.join(anchors, texts["doc_id"] == anchors["id"], "left").mapInPandas(
-        compared, "group long, doc_id long, first long, stop long, string binary")
+        compared, "group long, places binary, strings binary")
         .groupBy("group").applyInPandas(matched, "doc_id long, first long, stop long"))
 
 
