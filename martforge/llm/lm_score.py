@@ -4,14 +4,17 @@ Stupid backoff: a word is as likely as its share among the words that followed
 the same context; if the corpus has no such run, the context is shortened at a
 fixed price. Texts are dealt into chunks. Each chunk sends its different runs of
 words, as hashes, to a count table that is partitioned by hash, and gets back how
-often the corpus has each. These counts are joined to the chunk's own runs, and
-logarithms are summed by document.
+often the corpus has each. Runs of one and two words go first. A longer run can
+only occur twice if both runs inside it do, so only those are sent, one length
+after the other. The counts are joined to the chunk's own runs, and logarithms
+are summed by document.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pandas.util import hash_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +27,7 @@ BACKOFF = 0.4
 #: Runs of several words seen less often do not count, so that a text does not vouch for itself.
 LEAST_COUNT = 2
 #: Bytes of text in a chunk, and those whose runs share one partition of the count table.
-CHUNK = 1 << 22
+CHUNK = 1 << 23
 
 
 def _runs(texts: pd.Series, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -43,6 +46,14 @@ def _runs(texts: pd.Series, order: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return sizes, runs, place >= np.arange(order + 1)[:, None] - 1
 
 
+def _squeezed(counts: np.ndarray) -> bytes:
+    return zstandard.compress(counts.astype(np.int64).tobytes())
+
+
+def _restored(parts: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(map(zstandard.decompress, parts)), np.int64)
+
+
 def _packed(ascending: np.ndarray) -> bytes:
     """The steps between hashes, first all their lowest bytes and so on: the highest are zero and compress."""
     return np.diff(ascending, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
@@ -52,6 +63,29 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64))
 
 
+def _wanted(runs: np.ndarray, whole: np.ndarray, seen: np.ndarray, length: int) -> np.ndarray:
+    """Which runs are counted in the step for ``length`` words; the first step takes all up to it."""
+    wanted = np.zeros(whole.shape, bool)
+    if length <= 2:
+        wanted[:length + 1] = whole[:length + 1]
+    else:
+        often = seen[length - 1] >= LEAST_COUNT
+        wanted[length] = whole[length] & often & np.roll(often, 1)
+    return wanted
+
+
+def _seen(runs: np.ndarray, whole: np.ndarray, answers: pd.DataFrame, steps: range) -> np.ndarray:
+    """How often the corpus has each run, as far as the answers of ``steps`` tell; 0 for runs that were not sent."""
+    seen = np.zeros(runs.shape, np.int64)
+    for length in steps:
+        wanted = _wanted(runs, whole, seen, length)
+        _, run = np.unique(runs[wanted], return_inverse=True)
+        # Parts and the runs in them ascend, so the counts are in the order of the chunk's different runs.
+        counts = answers[answers["step"] == length].sort_values("part")["seen"]
+        seen[wanted] = _restored(counts)[run]
+    return seen
+
+
 def _likelihoods(seen: np.ndarray, whole: np.ndarray) -> np.ndarray:
     """Of each word, from how often the corpus has the runs that end with it."""
     context = np.maximum(np.roll(seen, 1, axis=1), 1)
@@ -76,32 +110,42 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order
     #: Each partition of the count table holds one range of hashes.
     bounds = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
 
-    def asked(rows: pd.DataFrame) -> pd.DataFrame:
-        _, runs, whole = _runs(rows["text"], order)
-        runs, seen = np.unique(runs[whole], return_counts=True)
-        cuts = np.searchsorted(runs, bounds)
-        sent = [(part, _packed(r), s.tobytes()) for part, (r, s) in enumerate(zip(np.split(runs, cuts), np.split(seen, cuts)))
-                if len(r)]
-        return pd.DataFrame(sent, columns=["part", "runs", "seen"]).assign(chunk=rows["chunk"].iloc[0])
+    steps = range(min(order, 2), order + 1)
+
+    def asked(length: int):
+        def ask(rows: pd.DataFrame, answers: pd.DataFrame | None = None) -> pd.DataFrame:
+            _, runs, whole = _runs(rows["text"], order)
+            seen = _seen(runs, whole, answers, range(steps[0], length))
+            runs, times = np.unique(runs[_wanted(runs, whole, seen, length)], return_counts=True)
+            cuts = np.searchsorted(runs, bounds)
+            sent = [(part, _packed(r), _squeezed(t)) for part, (r, t) in enumerate(zip(np.split(runs, cuts), np.split(times, cuts)))
+                    if len(r)]
+            return pd.DataFrame(sent, columns=["part", "runs", "seen"]).assign(chunk=rows["chunk"].iloc[0] if len(rows) else 0)
 
-    def counted(rows: pd.DataFrame) -> pd.DataFrame:
-        _, run = np.unique(np.concatenate([*map(_unpacked, rows["runs"])]), return_inverse=True)
-        total = np.bincount(run, np.frombuffer(b"".join(rows["seen"]), np.int64)).astype(np.int64)[run]
-        ends = np.cumsum(rows["seen"].map(len) // 8)
-        return rows[["chunk", "part"]].assign(seen=[s.tobytes() for s in np.split(total, ends[:-1])])
+        return ask
+
+    def counted(length: int):
+        def count(rows: pd.DataFrame) -> pd.DataFrame:
+            _, run = np.unique(np.concatenate([*map(_unpacked, rows["runs"])]), return_inverse=True)
+            total = np.bincount(run, _restored(rows["seen"]))[run]
+            ends = np.cumsum(rows["runs"].map(len) // 8)
+            return rows[["chunk", "part"]].assign(step=length, seen=list(map(_squeezed, np.split(total, ends[:-1]))))
+
+        return count
 
     def scored(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         sizes, runs, whole = _runs(rows["text"], order)
-        _, run = np.unique(runs[whole], return_inverse=True)
-        seen = np.zeros(runs.shape, np.int64)
-        # Parts and the runs in them ascend, so the counts are in the order of the chunk's different runs.
-        seen[whole] = np.frombuffer(b"".join(answers.sort_values("part")["seen"]), np.int64)[run]
-        logs = np.log(_likelihoods(seen, whole))
+        logs = np.log(_likelihoods(_seen(runs, whole, answers, steps), whole))
         sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), logs, len(sizes))
         return pd.DataFrame({"doc_id": rows["doc_id"], "n_words": sizes, "log_score": sums})
 
-    counts = texts.groupBy("chunk").applyInPandas(asked, "chunk long, part long, runs binary, seen binary").groupBy(
-        "part").applyInPandas(counted, "chunk long, part long, seen binary")
+    counts, sent = None, "chunk long, part long, runs binary, seen binary"
+    for length in steps:
+        chunks = texts.groupBy("chunk")
+        runs = chunks.cogroup(counts.groupBy("chunk")).applyInPandas(asked(length), sent) if counts else chunks.applyInPandas(
+            lambda rows: asked(steps[0])(rows), sent)
+        answers = runs.groupBy("part").applyInPandas(counted(length), "chunk long, part long, step int, seen binary")
+        counts = counts.unionByName(answers) if counts else answers
     id_type = texts.schema["doc_id"].dataType.simpleString()
     scores = texts.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInPandas(
         scored, f"doc_id {id_type}, n_words long, log_score double")
