@@ -1,113 +1,57 @@
-"""Global ranking without a single-partition window.
+"""What the largest values of each group add up to, without ranking any group whole.
 
-``Window.orderBy(...)`` with no partition moves every row into one task. For
-inputs that grow with the data (one row per seller, per person, ...) we cut
-the value range into buckets at approximate quantiles, rank inside each
-bucket in parallel, and add the sizes of all better buckets. Bucket
-boundaries only affect balance, never the result: a bucket is a function of
-the ranking value itself, and equal values share a bucket, so the ranks are
-exact whatever boundaries are chosen.
+Values are counted in narrow ranges first. A range above the cut-off counts as a
+whole; only the range in which the cut-off lies is looked at value by value.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Ranges per doubling of the value. One range then holds values within about 1 % of each other.
+RANGES_PER_DOUBLING = 64
 
-def _bucket_expr(value: Column, bounds: list, descending: bool) -> Column:
-    # Bucket 0 holds the best values: the largest when ranking descending.
-    ordered = sorted(set(b for b in bounds if b is not None), reverse=descending)
-    expr = F.lit(0)
-    for b in ordered:
-        beyond = value < F.lit(b) if descending else value > F.lit(b)
-        expr = expr + F.when(beyond, 1).otherwise(0)
-    return expr
-
-
-def _tie_bounds(keyed: DataFrame, heavy: list, tiebreak: str, pieces: int, sample_rows: int = 20000) -> list:
-    """Boundaries that cut the tie-break values of heavy buckets into pieces,
-    from a sample of bounded size (at most ``sample_rows`` values reach the driver)."""
-    rows = keyed.filter(F.col("_bucket").isin(*heavy))
-    total = rows.count()
-    if total == 0:
-        return []
-    sample = rows.select(tiebreak)
-    if total > sample_rows:
-        sample = sample.sample(fraction=sample_rows / total, seed=17)
-    values = sorted(r[0] for r in sample.limit(sample_rows).collect() if r[0] is not None)
-    if not values:
-        return []
-    step = max(1, len(values) // pieces)
-    return sorted(set(values[step::step]))
 
+def value_range(value: Column) -> Column:
+    """Number of the range that a value falls in; it never falls as the value grows."""
+    v = value.cast("double")
+    return F.coalesce((F.signum(v) * F.floor(F.log2(F.abs(v) + 1) * RANGES_PER_DOUBLING)).cast("int"), F.lit(0))
 
-def global_rank(
-    df: DataFrame,
-    value: str,
-    tiebreak: tuple[str, ...] = (),
-    descending: bool = True,
-    buckets: int | None = None,
-    rank_col: str = "rank",
-    total_col: str | None = None,
-) -> DataFrame:
-    """Add a 1-based position over (value, *tiebreak) to every row.
 
-    ``value`` is numeric and non-NULL; ``tiebreak`` columns are ascending and
-    should make the order total. With ``total_col`` the row count of the whole
-    input is added as well.
+def top_sums(df: DataFrame, value: str, fractions, groups: tuple[str, ...] = (), also: tuple[str, ...] = ()) -> DataFrame:
+    """Per group its ``rows``, the sums of ``value`` and the ``also`` columns, and for
+    the i-th fraction ``top_i``, the sum of the largest floor(rows x fraction) values.
 
-    A bucket whose rows all share one value and that holds far more than its
-    share of rows (a heavy tie) is cut further into ranges of the first
-    tie-break column, so a tie held by a third of the rows is still ranked by
-    many tasks.
+    ``value`` is numeric and not NULL. Which of several equal values are in the top
+    doesn't change its sum. Groups may be NULL; an empty table has no groups.
     """
-    spark = df.sparkSession
-    if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(1, buckets)
-    col = F.col(value)
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        row = df.agg(F.percentile_approx(col.cast("double"), probs, 1000).alias("q")).first()
-        bounds = list(row["q"] or [])
-    else:
-        bounds = []
-    keyed = df.withColumn("_bucket", _bucket_expr(col.cast("double"), bounds, descending))
-    sub = F.lit(0)
-    if tiebreak and buckets > 1:
-        # One row per bucket reaches the driver.
-        stats = keyed.groupBy("_bucket").agg(
-            F.count(F.lit(1)).alias("n"), F.min(col).alias("lo"), F.max(col).alias("hi")
-        ).collect()
-        total = sum(r["n"] for r in stats)
-        heavy = [r["_bucket"] for r in stats if r["lo"] == r["hi"] and r["n"] > 2 * total / buckets]
-        if heavy:
-            cuts = _tie_bounds(keyed, heavy, tiebreak[0], buckets)
-            first = F.col(tiebreak[0])
-            pieces = F.lit(0)
-            for c in cuts:
-                pieces = pieces + F.when(first >= F.lit(c), 1).otherwise(0)
-            sub = F.when(F.col("_bucket").isin(*heavy), pieces).otherwise(F.lit(0))
-    keyed = keyed.withColumn("_sub", sub)
-    primary = col.desc() if descending else col.asc()
-    order = [primary] + [F.col(c).asc() for c in tiebreak]
-    ranked = keyed.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_bucket", "_sub").orderBy(*order))
-    )
-    sizes = keyed.groupBy("_bucket", "_sub").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per (bucket, piece): a proven size bound, so broadcasting it is safe.
-    offsets = sizes.select(
-        "_bucket", "_sub",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_bucket", "_sub").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-        F.sum("_n").over(Window.partitionBy()).alias("_total"),
-    )
-    out = ranked.join(F.broadcast(offsets), ["_bucket", "_sub"]).withColumn(
-        rank_col, (F.col("_offset") + F.col("_local")).cast("int")
-    )
-    if total_col:
-        out = out.withColumn(total_col, F.col("_total").cast("bigint"))
-    return out.drop("_bucket", "_sub", "_local", "_offset", "_total")
+    sums = (value, *also)
+    each = df.groupBy(*groups, value_range(F.col(value)).alias("_range"), F.col(value).alias("_value")).agg(
+        F.count(F.lit(1)).alias("rows"), *(F.sum(c).alias(c) for c in sums))
+    # A group has a few thousand ranges at most, however many rows it has.
+    downward = Window.partitionBy(*groups).orderBy(F.desc("_range"))
+    ranges = each.groupBy(*groups, "_range").agg(F.sum("rows").alias("rows"), *(F.sum(c).alias(c) for c in sums))
+    ranges = ranges.withColumn("_end", F.sum("rows").over(downward)).withColumn("_n", F.sum("rows").over(Window.partitionBy(*groups)))
+    tops = [F.floor(F.col("_n").cast("decimal(20,0)") * F.lit(Decimal(str(f)))).cast("bigint") for f in fractions]
+    ranges = ranges.withColumn("_tops", F.array(*tops)).withColumn("_start", F.col("_end") - F.col("rows"))
+    ranges = ranges.withColumn("_cut", F.exists("_tops", lambda k: (F.col("_start") < k) & (k < F.col("_end"))))
+
+    def taken(amount):
+        return [amount(F.col("_tops")[i]).alias(f"top_{i}") for i in range(len(fractions))]
+
+    whole = ranges.filter(~F.col("_cut")).select(
+        *groups, "rows", *sums, *taken(lambda k: F.when(F.col("_end") <= k, F.col(value))))
+    # Cut ranges bring all their sums from here, so both halves read the same shuffled rows.
+    keys = [F.col(c).alias(f"_cut_{c}") for c in (*groups, "_range")]
+    cuts = ranges.filter("_cut").select(*keys, "_tops", "_start")
+    within = Window.partitionBy(*groups, "_range").orderBy(F.desc("_value"))
+    inside = each.join(cuts, [F.col(c).eqNullSafe(F.col(f"_cut_{c}")) for c in (*groups, "_range")]).withColumn(
+        "_before", F.col("_start") + F.sum("rows").over(within) - F.col("rows"))
+    share = lambda k: F.greatest(F.lit(0), F.least("rows", k - F.col("_before")))
+    inside = inside.select(*groups, "rows", *sums, *taken(lambda k: F.col("_value") * share(k)))
+    return whole.unionByName(inside).groupBy(*groups).agg(
+        *(F.sum(c).alias(c) for c in ("rows", *sums)),
+        *(F.coalesce(F.sum(f"top_{i}"), F.lit(0)).alias(f"top_{i}") for i in range(len(fractions))))

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from martforge.functions.rules import LOCAL_TZ, ratio
+from martforge.operators.ranking import top_sums
 from martforge.plans.common import job
 from martforge.plans.glossary import period_start
 from martforge.plans.marts import mart_frames
@@ -15,7 +13,7 @@ from martforge.plans.marts import mart_frames
 ORDER_DIMENSIONS = ("all", "customer_state", "customer_region")
 LINE_DIMENSIONS = ("seller_state", "seller_region", "product_category_name", "product_department")
 GROUP = ("dimension", "value", "grain", "period")
-TOP_SELLERS = Decimal("0.1")
+TOP_SELLERS = 0.1
 
 
 def _values(dimensions):
@@ -77,13 +75,9 @@ def metric_by(t, dimensions=ORDER_DIMENSIONS + LINE_DIMENSIONS, grains=("day", "
 
     sellers = _grouped(lines.filter(done), _values([*by_order, *by_line]), grains).groupBy(*GROUP, "seller_id").agg(
         F.sum("gmv_amount").alias("gmv"), F.sum("tov_amount").alias("tov"), F.sum("freight_amount").alias("freight"))
-    group = Window.partitionBy(*GROUP)
-    place = F.row_number().over(group.orderBy(F.desc("gmv"), "seller_id"))
-    top = place <= F.floor(F.count("seller_id").over(group).cast("decimal(20,0)") * F.lit(TOP_SELLERS))
-    line_side = sellers.withColumn("is_top", top).groupBy(*(F.col(c).alias(f"_{c}") for c in GROUP)).agg(
-        F.sum("gmv").cast("decimal(22,2)").alias("gmv"), F.sum("tov").cast("decimal(23,2)").alias("tov"),
-        F.sum("freight").alias("freight"), F.count("seller_id").alias("active_sellers"),
-        F.sum(F.when(F.col("is_top"), F.col("gmv")).otherwise(0)).alias("top_gmv"))
+    line_side = top_sums(sellers, "gmv", (TOP_SELLERS,), GROUP, ("tov", "freight")).select(
+        *(F.col(c).alias(f"_{c}") for c in GROUP), F.col("gmv").cast("decimal(22,2)"), F.col("tov").cast("decimal(23,2)"),
+        "freight", F.col("rows").alias("active_sellers"), F.col("top_0").alias("top_gmv"))
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in GROUP]
     part = lambda name, of: ratio(F.col(name), F.col(of)).alias
     return order_side.join(line_side, same, "left").select(

@@ -5,7 +5,7 @@ before joining so that predicates reach the Parquet scans, and aggregates
 with partial (map-side) aggregation before any shuffle. Shares and ranks
 use windows only over already aggregated rows whose count is bounded by the
 grouping (months, statuses, regions, categories); rankings over per-seller
-rows use :func:`martforge.operators.ranking.global_rank`.
+rows use :func:`martforge.operators.ranking.top_sums`.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions.rules import LOCAL_TZ, growth, month_label, ratio, region_of, score_label
 from martforge.operators.marts import dim_customers
-from martforge.operators.ranking import global_rank
+from martforge.operators.ranking import top_sums
 from martforge.plans.common import (
     job, lines_with_orders, month_of, month_spine, orders_in, reviews_kept, reviews_with_orders,
     share_of_total, with_category, with_seller_state,
@@ -111,22 +111,17 @@ def seller_gmv(t, tz=LOCAL_TZ) -> DataFrame:
 
 
 def top_seller_shares(t, fractions=(0.1, 0.2), tz=LOCAL_TZ) -> DataFrame:
-    """GMV of the top floor(n x f) sellers by GMV (ties by seller_id), per fraction."""
-    ranked = global_rank(seller_gmv(t, tz), "gmv", ("seller_id",), total_col="_n")
+    """GMV of the top floor(n x f) sellers by GMV, per fraction."""
+    totals = top_sums(seller_gmv(t, tz), "gmv", fractions)
+    n = F.coalesce(F.col("rows"), F.lit(0)).cast("decimal(20,0)")
     # Sums of per-seller sums never exceed the platform total, which the
     # line-level sum holds in decimal(22,2).
-    aggs = [F.sum("gmv").cast("decimal(22,2)").alias("total_gmv"), F.max("_n").alias("n")]
-    for i, f in enumerate(fractions):
-        k = F.floor(F.col("_n").cast("decimal(20,0)") * F.lit(Decimal(str(f))))
-        aggs.append(F.sum(F.when(F.col("rank") <= k, F.col("gmv"))).cast("decimal(22,2)").alias(f"top_{i}"))
-    totals = ranked.agg(*aggs)
-    n = F.coalesce(F.col("n"), F.lit(0)).cast("decimal(20,0)")
     rows = [
         F.struct(
             F.lit(float(f)).alias("top_fraction"),
             F.floor(n * F.lit(Decimal(str(f)))).cast("bigint").alias("top_sellers"),
-            F.coalesce(F.col(f"top_{i}"), F.lit(0).cast("decimal(22,2)")).alias("top_gmv"),
-            F.col("total_gmv").alias("total_gmv"),
+            F.col(f"top_{i}").cast("decimal(22,2)").alias("top_gmv"),
+            F.col("gmv").cast("decimal(22,2)").alias("total_gmv"),
         )
         for i, f in enumerate(fractions)
     ]

@@ -1,38 +1,35 @@
-"""Distributed global ranking against a brute-force sort."""
+"""Sums of each group's largest values against a plain sort."""
 
 from __future__ import annotations
 
 import random
+from decimal import Decimal
 
-import pytest
+from martforge.operators.ranking import top_sums
 
-from martforge.operators.ranking import global_rank
 
-
-@pytest.mark.parametrize("buckets", [1, 3, 16])
-def test_global_rank_matches_sorting(spark, buckets):
+def test_top_sums_match_sorting(spark):
     rng = random.Random(7)
-    # Skewed values with many ties, including one value shared by a third of rows.
-    rows = [(f"s{i:04d}", float(rng.choice([0, 0, 0, 1, 2, 5, 5, 10, rng.randint(0, 1000)]))) for i in range(600)]
-    df = spark.createDataFrame(rows, "seller_id string, gmv double")
-    got = {r["seller_id"]: (r["rank"], r["n"]) for r in global_rank(df, "gmv", ("seller_id",), buckets=buckets,
-                                                                      total_col="n").collect()}
-    ordered = sorted(rows, key=lambda r: (-r[1], r[0]))
-    assert got == {sid: (i + 1, len(rows)) for i, (sid, _) in enumerate(ordered)}
-
-
-def test_global_rank_ascending_and_empty(spark):
-    df = spark.createDataFrame([("a", 3.0), ("b", 1.0), ("c", 2.0)], "k string, v double")
-    got = {r["k"]: r["rank"] for r in global_rank(df, "v", ("k",), descending=False, buckets=2).collect()}
-    assert got == {"b": 1, "c": 2, "a": 3}
-    assert global_rank(df.limit(0), "v", ("k",)).count() == 0
-
-
-def test_heavy_tie_is_split_and_still_exact(spark):
-    # Half of the rows share one value; ties are broken by the key.
-    rows = [(f"k{i:05d}", 7.0 if i % 2 else float(i)) for i in range(2000)]
-    df = spark.createDataFrame(rows, "k string, v double")
-    ranked = global_rank(df, "v", ("k",), buckets=8)
-    got = {r["k"]: r["rank"] for r in ranked.collect()}
-    ordered = sorted(rows, key=lambda r: (-r[1], r[0]))
-    assert got == {k: i + 1 for i, (k, _) in enumerate(ordered)}
+    # Close values, heavy ties, zeros, a NULL group and a group of one row.
+    pick = lambda: rng.choice([0, 0, 5, 100, 100, rng.randint(0, 100000), rng.randint(99000, 99100)])
+    rows = [(rng.choice(["a", "a", "a", "b", None]), Decimal(pick()) / 100, i) for i in range(900)] + [("c", Decimal(3), 7)]
+    df = spark.createDataFrame(rows, "g string, gmv decimal(12,2), lines int")
+    got = {r["g"]: tuple(r)[1:] for r in top_sums(df, "gmv", (0.1, 0.25, 1), ("g",), ("lines",)).collect()}
+    assert got.keys() == {"a", "b", "c", None}
+    for group, found in got.items():
+        values = sorted((v for g, v, _ in rows if g == group), reverse=True)
+        tops = [sum(values[:int(len(values) * f)]) for f in (Decimal("0.1"), Decimal("0.25"), 1)]
+        assert found == (len(values), sum(values), sum(n for g, _, n in rows if g == group), *tops)
+
+
+def test_top_sums_of_a_whole_table_and_of_negative_values(spark):
+    df = spark.createDataFrame([(float(v),) for v in (-5, -400, 3, 1, 3, -1, 2, 0, 7, -2)], "v double")
+    assert tuple(top_sums(df, "v", (0.3, 0.8)).first()) == (10, -392.0, 13.0, 13.0)
+    assert top_sums(df.limit(0).selectExpr("v", "v AS g"), "v", (0.5,), ("g",)).count() == 0
+
+
+def test_rows_are_shuffled_once_for_both_halves(spark):
+    df = spark.range(1000).selectExpr("id % 7 AS g", "id AS seller", "id * 3 AS v").repartition("seller")
+    sums = top_sums(df, "v", (0.1,), ("g",))
+    assert len(sums.collect()) == 7
+    assert "ReusedExchange" in sums._jdf.queryExecution().executedPlan().toString()  # settled while it ran
