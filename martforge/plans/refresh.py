@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from martforge.functions.rules import LOCAL_TZ, month_label, to_local
 from martforge.plans.common import job
 from martforge.plans.marts import COLUMN_DOCS, MART_NAMES, mart_frames
-from martforge.sources.parts import part_log, publish_parts, read_log, replace_parts, stored_rows
+from martforge.sources.parts import merged_parts, part_log, publish_parts, read_log, replace_parts, stored_rows
 from martforge.sources.schemas import RAW_TABLES
 from martforge.sources.sinks import default_output_dir, version_token, with_comments
 from martforge.sources.tables import Tables
@@ -75,15 +75,6 @@ def touched_tables(t: Tables, added: set[tuple]) -> tuple[Tables, Tables, DataFr
     return of_orders, of_people, ids, people
 
 
-def _merged(new: DataFrame, ids: DataFrame, base: str) -> tuple[DataFrame, set[str]]:
-    """Whole parts in which ``new`` takes the place of the stored rows that ``ids`` names; and which parts those are."""
-    spark, log, key = new.sparkSession, part_log(new.sparkSession, base), ids.columns[0]
-    stored = stored_rows(spark, base, new.schema, log)
-    parts = {r["part"] for r in stored.join(ids, key, "left_semi").select("part").unionAll(new.select("part")).distinct().collect()}
-    kept = stored_rows(spark, base, new.schema, log, parts).join(ids, key, "left_anti")
-    return kept.unionByName(new), parts
-
-
 def changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """inserted, updated and unchanged rows of ``after`` by ``key``; NULL equals NULL."""
     row = lambda df: F.struct(*(c for c in df.columns if c != "part"))
@@ -121,7 +112,7 @@ def refresh_marts(t, out_dir=None, tz=LOCAL_TZ):
         new = with_comments(frames[name], COLUMN_DOCS).withColumn("part", _part(name, tz))
         schema, changed = new.schema, set()
         if ids is not None:
-            rows, parts = _merged(df.withColumn("part", _part(name, tz)), ids, base)
+            rows, parts = merged_parts(df.withColumn("part", _part(name, tz)), ids, base)
             changed = replace_parts(rows, base, parts)
         elif df is not None:
             changed = replace_parts(new, base)

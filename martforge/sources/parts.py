@@ -45,6 +45,15 @@ def stored_rows(spark: SparkSession, base: str, schema: T.StructType, log: dict,
     return spark.read.schema(full).option("basePath", base).parquet(*paths).select(*schema.names)
 
 
+def merged_parts(new: DataFrame, ids: DataFrame, base: str) -> tuple[DataFrame, set[str]]:
+    """Whole parts in which ``new`` takes the place of the stored rows that ``ids`` names; and which parts those are."""
+    spark, log, key = new.sparkSession, part_log(new.sparkSession, base), ids.columns
+    stored = stored_rows(spark, base, new.schema, log)
+    parts = {r["part"] for r in stored.join(ids, key, "left_semi").select("part").unionAll(new.select("part")).distinct().collect()}
+    kept = stored_rows(spark, base, new.schema, log, parts).join(ids, key, "left_anti")
+    return kept.unionByName(new), parts
+
+
 def replace_parts(new: DataFrame, base: str, among: set[str] | None = None) -> set[str]:
     """Store ``new`` (with a column part) where it differs from what is stored, and say which parts that were.
 

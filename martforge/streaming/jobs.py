@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.rules import COMPLETED_STATUSES, LOCAL_TZ, is_completed, to_local
+from martforge.sources.parts import merged_parts, publish_parts, replace_parts
 from martforge.sources.schemas import RAW_SCHEMAS
-from martforge.sources.sinks import default_output_dir, publish_table, version_token
+from martforge.sources.sinks import default_output_dir, store, version_token
 from martforge.sources.tables import read_table, table_path
 
 
@@ -83,10 +84,8 @@ def stream_daily_gmv(spark: SparkSession, root: str, out_dir: str | None = None,
 
 
 REVIEW_KEY = ("review_id", "order_id")
-KEPT_REVIEW_SCHEMA = (
-    "review_id string, order_id string, review_score int, review_creation_date timestamp_ntz, "
-    "review_answer_timestamp timestamp_ntz"
-)
+#: Ranges of hashed keys in which kept reviews are stored; a batch rewrites those that it touches.
+REVIEW_PARTS = 16
 
 
 def kept_reviews_stream(reviews: DataFrame) -> DataFrame:
@@ -101,34 +100,27 @@ def kept_reviews_stream(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy(*REVIEW_KEY).agg(F.min_by(row, order).alias("kept")).select(*REVIEW_KEY, "kept.*")
 
 
-def current_reviews(spark: SparkSession, changes: str) -> DataFrame:
-    """The review table as of the last batch: per key, the row of its latest change."""
-    try:
-        log = spark.read.parquet(changes)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], KEPT_REVIEW_SCHEMA)
-    row = F.struct("review_score", "review_creation_date", "review_answer_timestamp")
-    latest = log.groupBy(*REVIEW_KEY).agg(F.max_by(row, F.col("written")).alias("r"))
-    return latest.select(*REVIEW_KEY, "r.*")
+def upsert_reviews(batch: DataFrame, base: str, parts: int = REVIEW_PARTS) -> DataFrame:
+    """Put each row of ``batch`` in place of the stored one with its key, and return table kept_reviews.
+
+    Readers see the table before or after the batch. Repeating a batch changes nothing.
+    """
+    part = F.format_string("%03d", F.pmod(F.xxhash64(*REVIEW_KEY), F.lit(parts)))
+    rows = store(batch.withColumn("part", part), "review-batch")
+    merged, touched = merged_parts(rows, rows.select(*REVIEW_KEY), base)
+    return publish_parts(batch.sparkSession, "kept_reviews", base, rows.schema, replace_parts(merged, base, touched))
 
 
 def stream_review_dedupe(spark: SparkSession, root: str, out_dir: str | None = None,
                          files_per_batch: int | None = None) -> DataFrame:
     """Deduplicate reviews arriving as a stream to one per (review, order).
 
-    Each micro-batch appends the keys whose kept row changed to a change log
-    (one folder per batch, so a batch writes only its own rows). At the end of a
-    run the latest change of each key is published as table kept_reviews, which
-    has one row for each (review_id, order_id).
+    Each micro-batch puts the keys whose kept row changed into table kept_reviews,
+    which is thus current after every batch.
     """
-    changes = f"{out_dir or default_output_dir(spark, 'streams', root)}/review_changes"
+    base = f"{out_dir or default_output_dir(spark, 'streams', root)}/kept_reviews"
     kept = kept_reviews_stream(stream_source(spark, root, "mkt_reviews", files_per_batch))
-
-    def upsert(batch: DataFrame, batch_id: int):
-        batch.write.mode("errorifexists").parquet(f"{changes}/written={version_token()}")
-
-    _run(kept.writeStream.outputMode("update").foreachBatch(upsert),
-         f"{changes}_progress")
-    return publish_table(current_reviews(spark, changes), "kept_reviews", changes.rpartition("/")[0])
+    _run(kept.writeStream.outputMode("update").foreachBatch(lambda batch, _: upsert_reviews(batch, base)), f"{base}_progress")
+    # Names the table even where no row has arrived yet.
+    schema = kept.withColumn("part", F.lit("")).schema
+    return publish_parts(spark, "kept_reviews", base, schema, set())

@@ -11,7 +11,7 @@ from martforge.operators.marts import dedupe_reviews, fct_orders
 from martforge.plans.common import lines_with_orders
 from martforge.plans.incremental import finished_dates, refresh_order_fact
 from martforge.sources.tables import Tables
-from martforge.streaming.jobs import stream_daily_gmv, stream_review_dedupe
+from martforge.streaming.jobs import stream_daily_gmv, stream_review_dedupe, upsert_reviews
 from tests.conftest import data_path
 
 
@@ -121,3 +121,15 @@ def test_late_changed_and_moved_orders_reach_the_stored_fact(spark, scratch_dir)
     for changed, people in steps:
         tables = Tables(spark, root, {"mkt_orders": changed, "mkt_customers": people})
         assert same(refresh_order_fact(spark, root, base, tables=tables), fct_orders(changed, people))
+
+
+def test_kept_reviews_are_current_after_every_batch(spark, scratch_dir):
+    base = f"{scratch_dir}/batches/kept_reviews"
+    row = lambda review, order, score, day: (review, order, score, dt.datetime(2018, 1, day), dt.datetime(2018, 2, day))
+    schema = ("review_id string, order_id string, review_score int, review_creation_date timestamp_ntz, "
+              "review_answer_timestamp timestamp_ntz")
+    first = [row("a", "1", 5, 3), row("a", "2", 4, 3), row("b", "1", 1, 9)]
+    second = [row("a", "1", 2, 1), row("c", "3", 3, 3)]
+    for batch, want in ((first, first), (second, first[1:] + second), (second, first[1:] + second)):
+        upsert_reviews(spark.createDataFrame(batch, schema), base, parts=2)
+        assert same(spark.table("kept_reviews"), spark.createDataFrame(want, schema))
