@@ -113,15 +113,19 @@ def compare_approximate(t, rel_tol=REL_TOL, abs_tol=ABS_TOL):
             "column_tolerant"), records, expected)
 
 
-def latest_verdicts(t) -> DataFrame:
-    """Latest pass/fail outside verdict per (run, question); other words are ignored."""
-    v = t.judge_verdicts.dropDuplicates().select(
+def usable_verdicts(t) -> DataFrame:
+    """Outside verdicts that say pass or fail, repeated rows once; other words are ignored."""
+    return t.judge_verdicts.dropDuplicates().select(
         "run_id",
         F.trim(F.col("question_id")).try_cast("bigint").alias("question_id"),
         F.lower(F.trim(F.col("verdict"))).alias("verdict"),
         "judged_at",
     ).filter(F.col("verdict").isin("pass", "fail"))
-    return v.groupBy("run_id", "question_id").agg(
+
+
+def latest_verdicts(t) -> DataFrame:
+    """Latest outside verdict per (run, question)."""
+    return usable_verdicts(t).groupBy("run_id", "question_id").agg(
         F.max_by("verdict", F.struct("judged_at", "verdict")).alias("judge")
     )
 
