@@ -29,11 +29,16 @@ def top_sums(df: DataFrame, value: str, fractions, groups: tuple[str, ...] = (),
     doesn't change its sum. Groups may be NULL; an empty table has no groups.
     """
     sums = (value, *also)
-    each = df.groupBy(*groups, value_range(F.col(value)).alias("_range"), F.col(value).alias("_value")).agg(
+    # Rows move once, by group and range; all that follows per range stays where they are.
+    # Structs compare NULL groups as equal, so the join below needs no other keys.
+    place = F.struct(*groups, value_range(F.col(value)).alias("_range"))
+    # As one array the sums stay together, so all readers find the same shuffled rows.
+    moved = df.select(place.alias("_place"), F.array(*sums).alias("_sums")).repartition("_place")
+    each = moved.select("_place", *(F.col("_sums")[i].cast(df.schema[c].dataType).alias(c) for i, c in enumerate(sums))).groupBy("_place", F.col(value).alias("_value")).agg(
         F.count(F.lit(1)).alias("rows"), *(F.sum(c).alias(c) for c in sums))
     # A group has a few thousand ranges at most, however many rows it has.
     downward = Window.partitionBy(*groups).orderBy(F.desc("_range"))
-    ranges = each.groupBy(*groups, "_range").agg(F.sum("rows").alias("rows"), *(F.sum(c).alias(c) for c in sums))
+    ranges = each.groupBy("_place").agg(F.sum("rows").alias("rows"), *(F.sum(c).alias(c) for c in sums)).select("*", "_place.*")
     ranges = ranges.withColumn("_end", F.sum("rows").over(downward)).withColumn("_n", F.sum("rows").over(Window.partitionBy(*groups)))
     tops = [F.floor(F.col("_n").cast("decimal(20,0)") * F.lit(Decimal(str(f)))).cast("bigint") for f in fractions]
     ranges = ranges.withColumn("_tops", F.array(*tops)).withColumn("_start", F.col("_end") - F.col("rows"))
@@ -45,13 +50,12 @@ def top_sums(df: DataFrame, value: str, fractions, groups: tuple[str, ...] = (),
     whole = ranges.filter(~F.col("_cut")).select(
         *groups, "rows", *sums, *taken(lambda k: F.when(F.col("_end") <= k, F.col(value))))
     # Cut ranges bring all their sums from here, so both halves read the same shuffled rows.
-    keys = [F.col(c).alias(f"_cut_{c}") for c in (*groups, "_range")]
-    cuts = ranges.filter("_cut").select(*keys, "_tops", "_start")
-    within = Window.partitionBy(*groups, "_range").orderBy(F.desc("_value"))
-    inside = each.join(cuts, [F.col(c).eqNullSafe(F.col(f"_cut_{c}")) for c in (*groups, "_range")]).withColumn(
+    cuts = ranges.filter("_cut").select(F.col("_place").alias("_cut_place"), "_tops", "_start")
+    within = Window.partitionBy("_place").orderBy(F.desc("_value"))
+    inside = each.join(cuts, F.col("_place") == F.col("_cut_place")).withColumn(
         "_before", F.col("_start") + F.sum("rows").over(within) - F.col("rows"))
     share = lambda k: F.greatest(F.lit(0), F.least("rows", k - F.col("_before")))
-    inside = inside.select(*groups, "rows", *sums, *taken(lambda k: F.col("_value") * share(k)))
+    inside = inside.select(*(F.col("_place")[g].alias(g) for g in groups), "rows", *sums, *taken(lambda k: F.col("_value") * share(k)))
     return whole.unionByName(inside).groupBy(*groups).agg(
         *(F.sum(c).alias(c) for c in ("rows", *sums)),
         *(F.coalesce(F.sum(f"top_{i}"), F.lit(0)).alias(f"top_{i}") for i in range(len(fractions))))

@@ -33,3 +33,11 @@ def test_rows_are_shuffled_once_for_both_halves(spark):
     sums = top_sums(df, "v", (0.1,), ("g",))
     assert len(sums.collect()) == 7
     assert "ReusedExchange" in sums._jdf.queryExecution().executedPlan().toString()  # settled while it ran
+
+
+def test_ranked_rows_move_once_also_with_further_sums(spark):
+    df = spark.range(1000).selectExpr("id % 7 AS g", "id * 3 AS v", "id AS w")
+    sums = top_sums(df, "v", (0.1,), ("g",), ("w",))
+    assert len(sums.collect()) == 7
+    plan = sums._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert sum("REPARTITION_BY_COL" in line and "ReusedExchange" not in line for line in plan.splitlines()) == 1

@@ -91,3 +91,14 @@ def test_week_and_month_jobs_ignore_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after and all(r["week"].weekday() == 0 for r in after)
+
+
+def test_packed_ids_are_short_and_stay_apart(spark):
+    from martforge.functions.rules import packed_id, unpacked_id
+
+    # Made up for the test: hex digests, near misses of them, and other texts.
+    ids = ["0" * 32, "", "ab" * 16, "AB" * 16, "ab" * 16 + "\n", "ab" * 15, "nobody", "\0" * 16, "é" * 8, None]
+    rows = spark.createDataFrame([(i,) for i in ids], "id string").select("id", packed_id(F.col("id")).alias("p")).select(
+        "*", unpacked_id(F.col("p")).alias("back")).collect()
+    assert [r["back"] for r in rows] == ids and len({r["p"] and bytes(r["p"]) for r in rows}) == len(ids)
+    assert len(rows[0]["p"]) == len(rows[2]["p"]) == 16
