@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martforge.functions.rules import packed_id
 from martforge.plans import questions as q
+from martforge.sources.schemas import RAW_TABLES
 from martforge.sources.tables import Tables
 from martforge.sources.sinks import default_output_dir, publish_table
 
@@ -67,6 +69,15 @@ def result_cells(question_id: int, result: DataFrame, keys) -> DataFrame:
     )
 
 
+def with_packed_ids(t: Tables, share: bool) -> Tables:
+    """The raw tables with packed ids. No answer shows an id, they only join and count."""
+    frames = {name: t.get(name) for name in RAW_TABLES}
+    return Tables(t.spark, t.root, {
+        name: df.withColumns({c: packed_id(F.col(c)) for c, kind in df.dtypes if kind == "string" and c.endswith("_id")})
+        for name, df in frames.items()
+    }, share)
+
+
 def golden_cells(t, planners: int = 4) -> DataFrame:
     """Cells of all 37 answers as one plan.
 
@@ -93,7 +104,7 @@ def answer_golden_questions(spark, root, out_dir=None, publish=True):
     core, kept reviews, product categories): each is computed once, persisted
     for the duration of the job and released after the write.
     """
-    t = Tables(spark, root, share=publish)
+    t = with_packed_ids(Tables(spark, root), share=publish)
     cells = golden_cells(t)
     if not publish:
         return cells

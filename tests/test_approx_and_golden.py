@@ -74,3 +74,12 @@ def test_every_golden_answer_round_trips(spark, scratch_dir):
                 else:
                     expected[(n, i, j)] = (name, v, None)
     assert cells == expected
+
+
+def test_questions_move_packed_ids(spark):
+    from martforge.plans.golden import with_packed_ids
+    from martforge.sources.tables import Tables
+
+    packed = with_packed_ids(Tables(spark, data_path("sf0.001")), share=False)
+    assert {kind for name in ("mkt_orders", "mkt_order_items", "mkt_reviews") for c, kind in packed.get(name).dtypes
+            if c.endswith("_id") and c != "order_item_id"} == {"binary"}
