@@ -15,8 +15,9 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from martforge.functions.rules import LOCAL_TZ, month_label, to_local
+from martforge.functions.rules import LOCAL_TZ, month_label, packed_id, to_local
 from martforge.plans.common import job
 from martforge.plans.marts import COLUMN_DOCS, MART_NAMES, mart_frames
 from martforge.sources.parts import merged_parts, part_log, publish_parts, read_log, replace_parts, stored_rows
@@ -76,9 +77,16 @@ def touched_tables(t: Tables, added: set[tuple]) -> tuple[Tables, Tables, DataFr
 
 
 def changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
-    """inserted, updated and unchanged rows of ``after`` by ``key``; NULL equals NULL."""
-    row = lambda df: F.struct(*(c for c in df.columns if c != "part"))
-    old, new = before.select(F.col(key).alias("k"), row(before).alias("old")), after.select(F.col(key).alias("k"), row(after).alias("new"))
+    """inserted, updated and unchanged rows of ``after`` by ``key``; NULL equals NULL.
+
+    Rows are compared by 128 bits of hashes, so only these and the keys move.
+    """
+    columns = [c for c in after.columns if c != "part"]
+    # Hashes pass over NULLs, so which columns are NULL is hashed as well.
+    content = [*map(F.col, columns), *(F.col(c).isNull() for c in columns)]
+    row = F.struct(F.xxhash64(*content), F.xxhash64(F.lit(1), *content))
+    k = packed_id(F.col(key)) if isinstance(after.schema[key].dataType, T.StringType) else F.col(key)
+    old, new = before.select(k.alias("k"), row.alias("old")), after.select(k.alias("k"), row.alias("new"))
     both = new.join(old, "k", "left")
     return both.agg(F.count_if(F.col("old").isNull()).alias("inserted"),
                     F.count_if(F.col("old").isNotNull() & (F.col("old") != F.col("new"))).alias("updated"),

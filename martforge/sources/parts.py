@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martforge.sources.sinks import input_tag, version_token
+from martforge.sources.sinks import input_tag, store, version_token
 
 #: n_rows is 0 for a part whose rows have all gone.
 LOG_SCHEMA = "part string, v string, sign string, n_rows long"
@@ -54,6 +54,15 @@ def merged_parts(new: DataFrame, ids: DataFrame, base: str) -> tuple[DataFrame,
     return kept.unionByName(new), parts
 
 
+def _write_parts(df: DataFrame, path: str) -> None:
+    # Rebalancing splits a large part among tasks and joins small ones.
+    df.hint("rebalance", "part").write.option("compression", "zstd").partitionBy("part").parquet(path)
+
+
+def _written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
 def replace_parts(new: DataFrame, base: str, among: set[str] | None = None) -> set[str]:
     """Store ``new`` (with a column part) where it differs from what is stored, and say which parts that were.
 
@@ -61,17 +70,20 @@ def replace_parts(new: DataFrame, base: str, among: set[str] | None = None) -> s
     only parts named there are looked at.
     """
     spark = new.sparkSession
-    was = part_log(spark, base)
+    was, version = part_log(spark, base), version_token()
+    if was:
+        new = store(new, "parts")  # looked at first, then written in part
+    else:
+        _write_parts(new, f"{base}/v={version}")
+        new = _written(spark, f"{base}/v={version}", new.schema)
     row = F.xxhash64(*(c for c in new.columns if c != "part")).cast("decimal(20,0)")
     signs = new.groupBy("part").agg(F.count("*").alias("n_rows"), F.concat_ws(":", F.count("*"), F.sum(row)).alias("sign"))
     now = {r["part"]: r for r in signs.collect()}
     gone = {p for p, r in was.items() if p not in now and r["n_rows"] and (among is None or p in among)}
     changed = {p for p, r in now.items() if p not in was or was[p]["sign"] != r["sign"]}
     if changed or gone:
-        version = version_token()
-        if changed:
-            # Rebalancing splits a large part among tasks and joins small ones.
-            new.filter(F.col("part").isin(*changed)).hint("rebalance", "part").write.partitionBy("part").parquet(f"{base}/v={version}")
+        if changed and was:
+            _write_parts(new.filter(F.col("part").isin(*changed)), f"{base}/v={version}")
         entries = [(p, version, now[p]["sign"], now[p]["n_rows"]) for p in changed] + [(p, version, "", 0) for p in gone]
         spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}_log")
     return changed | gone

@@ -99,3 +99,12 @@ def test_a_period_reads_only_its_months(spark, scratch_dir):
     assert "PartitionFilters: [isnotnull(part" in plan and "InMemoryFileIndex(3 paths)" in plan
     # A later full build takes the view's place.
     assert fct_orders(spark, data_path("sf0.001"), out_dir=scratch_dir + "/built").count() == spark.table("fct_orders").count()
+
+
+def test_changed_rows_are_found_by_key_and_hashes_alone(spark):
+    schema = "id string, a string, b string"
+    before = spark.createDataFrame([("1", "x", None), ("2", None, None), ("3", "x", "y")], schema)
+    after = spark.createDataFrame([("1", None, "x"), ("2", None, None), ("3", "x", "z"), ("4", "x", "y")], schema)
+    found = refresh.changes(before, after, "id")
+    assert tuple(found.first()) == (1, 2, 1)
+    assert "xxhash64" in found._jdf.queryExecution().optimizedPlan().toString()
